@@ -139,6 +139,13 @@ def round_money(value: str | Column) -> Column:
         text.try_cast("decimal(18,2)"))
 
 
+def floor_div(a: Column, b: Column) -> Column:
+    """Exact floor of ``a / b`` for integer-valued ``a`` and positive ``b``, as a decimal."""
+    a = a.cast("decimal(38,0)")
+    b = b.cast("decimal(38,0)")
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
+
+
 def exact_mean_rounded(total: Column, count: Column, digits: int = 0) -> Column:
     """Exact mean ``total / count`` rounded half away from zero to ``digits``.
 
@@ -149,7 +156,7 @@ def exact_mean_rounded(total: Column, count: Column, digits: int = 0) -> Column:
     scale = 10 ** digits
     t = total.cast("decimal(38,0)") * F.lit(scale)
     n = count.cast("decimal(38,0)")
-    mag = F.floor((F.abs(t) * F.lit(2) + n) / (n * F.lit(2)))
+    mag = floor_div(F.abs(t) * F.lit(2) + n, n * F.lit(2))
     signed = F.when(t < 0, -mag).otherwise(mag)
     value = signed.cast("decimal(38,0)") / F.lit(scale)
     return F.when(count > 0, value)
