@@ -47,13 +47,8 @@ def _values(df: DataFrame, value: str | Column, by: Sequence[str], extra: Sequen
     return out.where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
 
 
-def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
-    """Non-NULL values with their 0-based rank inside their group, and the group size.
-
-    Columns: ``*by, __value, rank, n``.  The sort is a range-partitioned
-    shuffle; the per-partition counts that turn local positions into global
-    ranks form a table of (partitions x groups) rows.
-    """
+def _ranked_with_sizes(df: DataFrame, value: str | Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(ranked rows, group sizes): ``*by, __value, rank`` and ``*by, n``."""
     by = list(by)
     base = _values(df, value, by)
     ordered = base.repartitionByRange(*[F.col(k) for k in by], F.col(_V)).sortWithinPartitions(*by, _V)
@@ -63,14 +58,25 @@ def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) ->
     parts = tagged.groupBy("__pid", *by).agg(
         F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     w_before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*by)
-    parts = parts.select(
+    offsets = parts.select(
         "__pid", *by, "__first",
-        F.coalesce(F.sum("__cnt").over(w_before), F.lit(0)).alias("__offset"),
-        F.sum("__cnt").over(w_all).alias("n"))
-    joined = _join_on_keys(tagged, parts, ["__pid", *by])
-    return joined.select(
-        *by, _V, (F.col("__offset") + F.col("__local") - F.col("__first")).alias("rank"), "n")
+        F.coalesce(F.sum("__cnt").over(w_before), F.lit(0)).alias("__offset"))
+    sizes = parts.groupBy(*by).agg(F.sum("__cnt").alias("n"))
+    joined = _join_on_keys(tagged, offsets, ["__pid", *by])
+    ranked = joined.select(*by, _V, (F.col("__offset") + F.col("__local") - F.col("__first")).alias("rank"))
+    return ranked, sizes
+
+
+def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+    """Non-NULL values with their 0-based rank inside their group, and the group size.
+
+    Columns: ``*by, __value, rank, n``.  The sort is a range-partitioned
+    shuffle, so a hot group spreads over many tasks; the per-partition
+    counts that turn local positions into global ranks form a table of
+    (partitions x groups) rows.
+    """
+    ranked, sizes = _ranked_with_sizes(df, value, by)
+    return _join_on_keys(ranked, sizes, list(by))
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
@@ -78,22 +84,21 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     """Exact linearly interpolated quantiles per group.
 
     Returns ``*by, p, value, n``; a group with no non-NULL value is absent.
+    Only the rows at the needed ranks leave the ranked sort.
     """
     by = list(by)
-    ranked = ranked_values(df, value, by)
-    sizes = ranked.groupBy(*by).agg(F.max("n").alias("n"))
+    ranked, sizes = _ranked_with_sizes(df, value, by)
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
     targets = (sizes.select(*by, "n", F.explode(probs_col).alias("p"))
                .withColumn("__h", F.col("p") * (F.col("n") - F.lit(1)).cast("double"))
-               .withColumn("__lo", F.floor("__h").cast("long"))
-               .withColumn("__hi", F.ceil("__h").cast("long"))
-               .withColumn("__frac", F.col("__h") - F.col("__lo").cast("double")))
-    needed = targets.select(*by, F.explode(F.array_distinct(F.array("__lo", "__hi"))).alias("rank")).distinct()
-    picked = _semi_on_keys(ranked.drop("n"), needed, [*by, "rank"])
-    lo = picked.withColumnRenamed("rank", "__lo").withColumnRenamed(_V, "__vlo")
-    hi = picked.withColumnRenamed("rank", "__hi").withColumnRenamed(_V, "__vhi")
-    out = _join_on_keys(targets, lo, [*by, "__lo"])
-    out = _join_on_keys(out, hi, [*by, "__hi"])
+               .withColumn("__frac", F.col("__h") - F.floor("__h").cast("double")))
+    ends = targets.select(*by, "p", "n", "__frac", F.inline(F.array(
+        F.struct(F.lit("lo").alias("__role"), F.floor("__h").cast("long").alias("rank")),
+        F.struct(F.lit("hi").alias("__role"), F.ceil("__h").cast("long").alias("rank")))))
+    hits = _join_on_keys(ends, ranked, [*by, "rank"])
+    out = hits.groupBy(*by, "p", "n", "__frac").agg(
+        F.max(F.when(F.col("__role") == "lo", F.col(_V))).alias("__vlo"),
+        F.max(F.when(F.col("__role") == "hi", F.col(_V))).alias("__vhi"))
     q = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("__frac")
     return out.select(*by, "p", q.alias("value"), "n")
 

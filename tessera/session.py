@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
 }
+# Applied only when this library starts the JVM itself (tests, local runs).
+LOCAL_CONF = {
+    "spark.driver.memory": "12g",
+    "spark.sql.shuffle.partitions": "8",
+}
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -29,7 +34,8 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    local = {**LOCAL_CONF} if (master or "").startswith("local") else {}
+    for key, value in {**DEFAULT_CONF, **local, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
