@@ -279,3 +279,23 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.count(_V).alias("non_null"), F.avg(_V).alias("mean"), F.stddev_samp(_V).alias("stddev"))
     med = exact_quantiles(long, _V, [0.5], ["column_name"]).select("column_name", F.col("value").alias("median"))
     return moments.join(med, "column_name", "left")
+
+
+def with_global_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add a 1-based position of each row in the global order of ``order`` (ties kept in scan order).
+
+    A range-partitioned sort spreads the ordering over many tasks; the
+    offsets of the partitions come from a table with one row per partition,
+    so no single task ever sees all rows.
+    """
+    order = list(order)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ordered.select("*", F.spark_partition_id().alias("__pid"),
+                            F.monotonically_increasing_id().alias("__mid"))
+    tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    parts = tagged.groupBy("__pid").agg(F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("__pid", "__first", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__offset"))
+    out = tagged.join(parts, "__pid")
+    pos = F.col("__offset") + F.col("__local") - F.col("__first") + F.lit(1)
+    return out.withColumn(name, pos.cast("long")).drop("__pid", "__mid", "__local", "__first", "__offset")

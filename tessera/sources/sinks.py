@@ -22,7 +22,8 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Write delimited text with a header line, one file per partition."""
-    df.write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    df.write.mode(mode).option("header", True).option("sep", sep) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -31,4 +32,5 @@ def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     Only for results whose size is bounded (a calendar, a handful of
     groups): the rows pass through one task.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
