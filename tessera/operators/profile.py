@@ -53,3 +53,18 @@ def value_counts(df: DataFrame, col: str | Column, name: str = "value") -> DataF
 def cross_counts(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Row count per combination of keys present."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def pivot_mean(df: DataFrame, index: str, columns: str, value: str, column_values: Sequence,
+               index_order: DataFrame | None = None) -> DataFrame:
+    """Mean of ``value`` per (index, column) cell as a wide table with an explicit column list.
+
+    Passing ``column_values`` avoids the extra pass Spark would make to
+    discover them.  With ``index_order`` (a table of the wanted index values
+    in an ``order`` column), listed rows that are absent appear with NULL
+    cells and unlisted ones are dropped, like a reindex.
+    """
+    wide = df.groupBy(index).pivot(columns, list(column_values)).agg(F.avg(value))
+    if index_order is None:
+        return wide
+    return index_order.join(wide, index, "left").orderBy("order").drop("order")

@@ -242,3 +242,19 @@ bands AS (SELECT * FROM (VALUES ('Very_Poor', 1), ('Poor', 2), ('Fair', 3), ('Go
 r AS (SELECT band, Tenure, avg(Exited) AS churn_rate FROM b WHERE Tenure IS NOT NULL GROUP BY band, Tenure)
 SELECT bands.band, CAST(bands.band_order AS INTEGER) AS band_order, t.Tenure AS tenure, r.churn_rate
 FROM bands CROSS JOIN t LEFT JOIN r ON r.band = bands.band AND r.Tenure = t.Tenure"""
+
+
+def churn_score_tenure_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The band-by-tenure churn-rate matrix in wide form: one row per named band, one column per tenure.
+
+    Tenure columns are the distinct tenures of banded rows (a small,
+    calendar-like set collected once); bands without rows still appear.
+    """
+    from tessera.operators.profile import pivot_mean
+
+    df = load(spark, source_dir).where(F.col("CreditScore").isNotNull())
+    banded = df.withColumn("band", band("CreditScore", SCORE_EDGES, SCORE_BANDS))
+    tenures = sorted(r[0] for r in banded.where(F.col("Tenure").isNotNull()).select("Tenure").distinct().collect())
+    order = spark.createDataFrame([(b, i) for i, b in enumerate(SHOWN_BANDS, start=1)], "band string, order int")
+    wide = pivot_mean(banded.where(F.col("Tenure").isNotNull()), "band", "Tenure", "Exited", tenures, order)
+    return wide.select("band", *[F.col(str(t)).alias(f"tenure_{t}") for t in tenures])
