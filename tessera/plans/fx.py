@@ -16,6 +16,8 @@ the join key is the calendar day, not the chat.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,28 +75,40 @@ def daily_fetches(rates: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("fetched_at", "payload_id"))).alias("fetches"))
 
 
-def as_of_payload(requests: DataFrame, rates: DataFrame) -> DataFrame:
-    """Attach ``rate_payload_id``: the latest payload of the request's base fetched at or before sent_at.
+def rate_index(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The as-of index of the rate fetches, built from the fetches alone.
 
-    Ties on fetched_at go to the larger payload_id.  The index has one row
-    per base and day from the base's first fetch to the last request day,
-    holding that day's fetches and the last fetch before the day; it is
-    bounded by the calendar and the fetch count, not by the messages.
+    Returns (index, span).  ``index`` has one row per base and calendar day
+    from the base's first to its last fetch day, with that day's fetches in
+    time order and ``carry``, the last fetch before the day.  ``span`` has
+    one row per base with its last fetch day and ``final``, its last fetch
+    overall, for requests sent after it.
     """
-    daily = daily_fetches(rates)
-    bounds = requests.groupBy("base").agg(F.max(F.to_date("sent_at")).alias("__last"))
-    days = (daily.groupBy("base").agg(F.min("day").alias("__first"))
-            .join(bounds, "base")
-            .select("base", F.explode(F.sequence("__first", F.greatest("__first", "__last"))).alias("day")))
+    daily = daily_fetches(rates).withColumn("__last", F.try_element_at(F.col("fetches"), F.lit(-1)))
+    span = daily.groupBy("base").agg(F.min("day").alias("__first"), F.max("day").alias("__last_day"),
+                                     F.max_by("__last", "day").alias("final"))
+    days = span.select("base", F.explode(F.sequence("__first", "__last_day")).alias("day"))
     cal = days.join(daily, ["base", "day"], "left")
-    last_of_day = F.try_element_at(F.col("fetches"), F.lit(-1))
     w = Window.partitionBy("base").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    index = cal.select("base", "day", "fetches", F.last(last_of_day, True).over(w).alias("carry"))
+    index = cal.select("base", "day", "fetches", F.last("__last", True).over(w).alias("carry"))
+    return index, span.select("base", "__last_day", "final")
+
+
+def as_of_payload(requests: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach ``rate_payload_id``: the latest payload of the request's base fetched at or before sent_at.
+
+    Ties on fetched_at go to the larger payload_id.  Each request makes two
+    equi-joins with tables bounded by the calendar and the fetch count (never
+    by the messages) and picks its payload from a short array.
+    """
+    index, span = rate_index(rates)
     req = requests.withColumn("day", F.to_date("sent_at"))
-    joined = req.join(index, ["base", "day"], "left")
+    joined = req.join(index, ["base", "day"], "left").join(span, "base", "left")
     same_day = F.filter("fetches", lambda h: h["fetched_at"] <= F.col("sent_at"))
-    chosen = F.coalesce(F.try_element_at(same_day, F.lit(-1)), F.col("carry"))
-    return joined.withColumn("rate_payload_id", chosen.getField("payload_id")).drop("day", "fetches", "carry")
+    chosen = (F.when(F.col("day") > F.col("__last_day"), F.col("final"))
+              .otherwise(F.coalesce(F.try_element_at(same_day, F.lit(-1)), F.col("carry"))))
+    return (joined.withColumn("rate_payload_id", chosen.getField("payload_id"))
+            .drop("day", "fetches", "carry", "__last_day", "final"))
 
 
 # ----------------------------------------------------------------- parsing
@@ -130,22 +144,36 @@ def fx_parse_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_requests(load_messages(spark, source_dir))
 
 
-def convert(parsed: DataFrame, rates: DataFrame) -> DataFrame:
-    """Convert the well-formed requests at the rate in force when each was sent."""
-    ok = parsed.where(F.col("status") == "ok")
-    located = as_of_payload(ok, rates)
+def convert_all(parsed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every parsed message with its final status; well-formed ones converted at the rate in force.
+
+    Status is the parse status, else 'no_rate' (no payload of the base at
+    or before sent_at), 'pair_missing' (the payload lacks the quote) or
+    'ok'.  One pass: errors and conversions flow through the same plan.
+    """
+    located = as_of_payload(parsed, rates)
     quotes = rates.select(F.col("payload_id").alias("rate_payload_id"), "quote", F.col("rate").alias("__rate"))
     joined = located.join(quotes, ["rate_payload_id", "quote"], "left")
-    rate = F.when(F.col("rate_payload_id").isNull(), F.lit(None).cast("double")).when(
-        F.col("base") == F.col("quote"), F.coalesce(F.col("__rate"), F.lit(1.0))).otherwise(F.col("__rate"))
-    joined = joined.withColumn("rate", rate)
-    status = (F.when(F.col("rate_payload_id").isNull(), F.lit("no_rate"))
-              .when(F.col("rate").isNull(), F.lit("pair_missing")).otherwise(F.lit("ok")))
+    rate = F.when(F.col("base") == F.col("quote"), F.coalesce(F.col("__rate"), F.lit(1.0))).otherwise(
+        F.col("__rate"))
+    parsed_ok = F.col("status") == "ok"
+    status = (F.when(~parsed_ok, F.col("status"))
+              .when(F.col("rate_payload_id").isNull(), F.lit("no_rate"))
+              .when(rate.isNull(), F.lit("pair_missing")).otherwise(F.lit("ok")))
+    joined = joined.withColumns({"__final": status, "__r": rate})
+    done = F.col("__final") == "ok"
     return joined.select(
-        "message_id", "chat_id", "base_word", "quote_word", "base", "quote", "amount", "rate_payload_id",
-        F.when(status == "ok", F.col("rate")).alias("rate"),
-        F.when(status == "ok", round_money(F.col("rate") * F.col("amount"))).alias("result"),
-        status.alias("status"))
+        "message_id", "chat_id", "sent_at", "base_word", "quote_word", "base", "quote", "amount",
+        F.col("status").alias("parse_status"),
+        F.when(parsed_ok, F.col("rate_payload_id")).alias("rate_payload_id"),
+        F.when(done, F.col("__r")).alias("rate"),
+        F.when(done, round_money(F.col("__r") * F.col("amount"))).alias("result"),
+        F.col("__final").alias("status"))
+
+
+def convert(parsed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Conversions of the well-formed requests only."""
+    return convert_all(parsed, rates).where(F.col("parse_status") == "ok").drop("parse_status")
 
 
 def fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,44 +184,34 @@ def fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
                                          "result", "status")
 
 
-def reply_texts(parsed: DataFrame, converted: DataFrame) -> DataFrame:
-    """Reply text for every message: the conversion or the error message for its status."""
-    conv = converted.select("message_id", F.col("status").alias("__cstatus"), F.col("result").alias("__result"))
-    rows = parsed.join(conv, "message_id", "left")
-    rows = rows.withColumn("__status", F.coalesce("__cstatus", "status"))
-    rows = with_python_float_text(rows, "amount", "__amount_text")
-    rows = rows.withColumn("__result_d", F.col("__result").cast("double"))
+def _filled(template: str) -> Column:
+    """A reply template as a Column, with {base_word} and {quote_word} replaced by the tokens."""
+    parts = []
+    for piece in re.split(r"(\{base_word\}|\{quote_word\})", template):
+        if piece in ("{base_word}", "{quote_word}"):
+            parts.append(F.coalesce(F.col(piece[1:-1]), F.lit("")))
+        elif piece:
+            parts.append(F.lit(piece))
+    return F.concat(F.lit(ERROR_PREFIX), *parts)
+
+
+def reply_texts(converted: DataFrame) -> DataFrame:
+    """Reply text for every message of ``convert_all``: the conversion or the error for its status."""
+    rows = with_python_float_text(converted, "amount", "__amount_text")
+    rows = rows.withColumn("__result_d", F.col("result").cast("double"))
     rows = with_python_float_text(rows, "__result_d", "__result_text")
-    ok_text = F.concat_ws(" ", F.col("__amount_text"), F.col("base_word"), F.lit("="),
-                          F.col("__result_text"), F.col("quote_word"))
-    reply = None
+    reply = F.when(F.col("status") == "ok", F.concat_ws(
+        " ", F.col("__amount_text"), F.col("base_word"), F.lit("="), F.col("__result_text"), F.col("quote_word")))
     for status, template in ERROR_TEXTS.items():
-        parts = []
-        rest = template
-        while rest:
-            if "{base_word}" in rest or "{quote_word}" in rest:
-                ib = rest.find("{base_word}") if "{base_word}" in rest else len(rest)
-                iq = rest.find("{quote_word}") if "{quote_word}" in rest else len(rest)
-                cut_at, field, width = (ib, "base_word", 11) if ib < iq else (iq, "quote_word", 12)
-                if cut_at:
-                    parts.append(F.lit(rest[:cut_at]))
-                parts.append(F.coalesce(F.col(field), F.lit("")))
-                rest = rest[cut_at + width:]
-            else:
-                parts.append(F.lit(rest))
-                rest = ""
-        text = F.concat(F.lit(ERROR_PREFIX), *parts)
-        cond = F.col("__status") == status
-        reply = F.when(cond, text) if reply is None else reply.when(cond, text)
-    reply = reply.when(F.col("__status") == "ok", ok_text)
-    return rows.select("message_id", "chat_id", reply.alias("reply"))
+        reply = reply.when(F.col("status") == status, _filled(template))
+    return rows.select("message_id", "chat_id", "sent_at", reply.alias("reply"))
 
 
 def fx_replies(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The bot's reply to every message, written to a table keyed by message_id."""
     parsed = parse_requests(load_messages(spark, source_dir))
     rates = rates_table(load_rate_payloads(spark, source_dir))
-    replies = reply_texts(parsed, convert(parsed, rates))
+    replies = reply_texts(convert_all(parsed, rates)).drop("sent_at")
     target = target or work_dir(spark, "fx_replies")
     replies.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

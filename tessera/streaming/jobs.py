@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.incremental import table_exists
 from tessera.plans.flows import is_attack, suspicious_rule
-from tessera.plans.fx import convert, parse_requests, rates_table, reply_texts
+from tessera.plans.fx import convert_all, parse_requests, rates_table, reply_texts
 from tessera.plans.weather import load_weather
 from tessera.sources.tables import SCHEMAS
 
@@ -122,9 +122,8 @@ def start_fx_replies(spark: SparkSession, landing: str, rates: DataFrame, target
     """Reply once to every message that arrives; ``rates`` is the flattened rate table."""
     def answer(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        parsed = parse_requests(batch)
-        replies = reply_texts(parsed, convert(parsed, rates)).join(
-            parsed.select("message_id", F.to_date("sent_at").alias("sent_date")), "message_id")
+        replies = reply_texts(convert_all(parse_requests(batch), rates)).select(
+            "message_id", "chat_id", "reply", F.to_date("sent_at").alias("sent_date"))
         if table_exists(s, target):
             dates = [r[0] for r in replies.select("sent_date").distinct().collect()]
             if not dates:

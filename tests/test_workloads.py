@@ -112,11 +112,12 @@ def test_bot_parsing_conversion_and_replies(spark):
         (1, 7, sent, "Доллар ЕВРО 100"), (2, 7, sent, "доллар евро"), (3, 7, sent, "доллар евро 1,5"),
         (4, 7, sent, "фунт евро -1"), (5, 7, sent, "фунт евро 1"), (6, 7, sent, "евро фунт 2"),
         (7, 7, sent, "рубль евро 1e400"), (8, 7, sent, "рубль евро 3"), (9, 7, dt.datetime(2024, 12, 1), "евро евро 2"),
+        (10, 7, dt.datetime(2025, 1, 9), "доллар евро 2"), (11, 7, dt.datetime(2025, 1, 2, 9), "доллар евро 1"),
     ], SCHEMAS["fx_messages"])
     parsed = fx.parse_requests(msgs)
     status = {r.message_id: r.status for r in parsed.collect()}
     assert status == {1: "ok", 2: "token_count", 3: "not_a_number", 4: "not_positive", 5: "unknown_base",
-                      6: "unknown_quote", 7: "not_a_number", 8: "ok", 9: "ok"}
+                      6: "unknown_quote", 7: "not_a_number", 8: "ok", 9: "ok", 10: "ok", 11: "ok"}
     rates = spark.createDataFrame(
         [(10, "USD", dt.datetime(2025, 1, 1, 9), "EUR", 0.9), (11, "USD", dt.datetime(2025, 1, 2, 13), "EUR", 0.5),
          (12, "RUB", dt.datetime(2025, 1, 1, 9), "USD", 0.01), (13, "EUR", dt.datetime(2025, 1, 1, 9), "EUR", 1.0)],
@@ -124,7 +125,9 @@ def test_bot_parsing_conversion_and_replies(spark):
     conv = {r.message_id: r for r in fx.convert(parsed, rates).collect()}
     assert (conv[1].rate_payload_id, conv[1].result, conv[1].status) == (10, Decimal("90.00"), "ok")
     assert conv[8].status == "pair_missing" and conv[9].status == "no_rate"
-    replies = {r.message_id: r.reply for r in fx.reply_texts(parsed, fx.convert(parsed, rates)).collect()}
+    assert (conv[10].rate_payload_id, conv[10].result) == (11, Decimal("1.00"))
+    assert conv[11].rate_payload_id == 10
+    replies = {r.message_id: r.reply for r in fx.reply_texts(fx.convert_all(parsed, rates)).collect()}
     assert replies[1] == "100.0 Доллар = 90.0 ЕВРО"
     assert replies[5] == "Ошибка: Неизвестная валюта: фунт"
     assert replies[8] == "Ошибка: Невозможно сконвертировать рубль в евро"
