@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import cut, flag
 from tessera.operators.incremental import earliest_per_key, merge_new_keys, month_of
@@ -40,6 +41,14 @@ RAIN_EDGES, RAIN_LABELS = (-0.1, 0.1, 5.0, 100.0), ("none", "light", "heavy")
 COMFORT_LABELS = ("comfortable", "not comfortable")
 DAILY_COLUMNS = ("city", "date", "avg_temp", "total_precip", "avg_wind", "is_rainy", "comfort_index")
 ENRICHED_COLUMNS = DAILY_COLUMNS + ("temp_category", "precip_level", "comfort", "comfort_label")
+# The stored weather table: daily columns, the provenance of each row and the month partition.
+TABLE_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("avg_temp", T.DoubleType()), T.StructField("total_precip", T.DoubleType()),
+    T.StructField("avg_wind", T.DoubleType()), T.StructField("is_rainy", T.ByteType()),
+    T.StructField("comfort_index", T.DoubleType()), T.StructField("payload_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("month", T.DateType()),
+])
 
 
 def load_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def comfort_index(temp: Column, precip: Column, wind: Column) -> Column:
     return (F.lit(-3.0) * precip - F.lit(0.7) * wind - F.lit(0.6) * F.abs(temp - F.lit(20.0)))
 
 
-def daily_per_payload(hourly: DataFrame) -> DataFrame:
+def daily_per_payload(hourly: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Roll hourly rows up to one row per payload and UTC date.
 
     The input arrives hash-partitioned by payload_id (from the copy
@@ -63,16 +72,37 @@ def daily_per_payload(hourly: DataFrame) -> DataFrame:
     def mean(c: str) -> Column:
         return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
-    agg = hourly.groupBy("payload_id", "city", "kind", "fetched_at", F.to_date("ts").alias("date")).agg(
+    keys = ["payload_id", "city", "kind", "fetched_at", *extra_keys]
+    agg = hourly.groupBy(*keys, F.to_date("ts").alias("date")).agg(
         mean("temperature").alias("avg_temp"),
         F.coalesce(F.sum("precipitation"), F.lit(0)).alias("__rain"),
         mean("wind_speed").alias("avg_wind"))
     return agg.select(
-        "payload_id", "city", "kind", "fetched_at", "date", "avg_temp",
+        *keys, "date", "avg_temp",
         F.col("__rain").cast("double").alias("total_precip"), "avg_wind",
         flag(F.col("__rain") > F.lit(RAINY_MM)).alias("is_rainy"))
 
 
+def daily_with_rejects(parsed: DataFrame) -> DataFrame:
+    """One pass over parsed payloads: daily rows of good ones and one marker row per rejected one.
+
+    Rejected payloads keep their ``status`` and ``reason`` and have no date,
+    so a single scan of the bodies feeds both the quarantine and the daily
+    table.
+    """
+    base = parsed.select("payload_id", "city", "kind", "fetched_at", "status", "reason",
+                         F.col("h.time").alias("t"), F.col("h.temperature_2m").alias("temperature"),
+                         F.col("h.precipitation").alias("precipitation"),
+                         F.col("h.wind_speed_10m").alias("wind_speed"))
+    zipped = F.when(F.col("reason").isNull(), F.arrays_zip("t", "temperature", "precipitation", "wind_speed"))
+    rows = base.select("payload_id", "city", "kind", "fetched_at", "status", "reason",
+                       F.explode_outer(zipped).alias("z"))
+    hourly = rows.select("payload_id", "city", "kind", "fetched_at", "status", "reason",
+                         F.col("z.t").try_cast("timestamp_ntz").alias("ts"), F.col("z.temperature").alias("temperature"),
+                         F.col("z.precipitation").alias("precipitation"), F.col("z.wind_speed").alias("wind_speed"))
+    return daily_per_payload(hourly, ("status", "reason"))
+
+
 def with_comfort(daily: DataFrame) -> DataFrame:
     return daily.withColumn("comfort_index", comfort_index(F.col("avg_temp"), F.col("total_precip"),
                                                            F.col("avg_wind")))
@@ -105,18 +135,23 @@ def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
                  kinds: Sequence[str] = ("archive", "forecast")) -> DataFrame:
     """Merge the daily rows of ``payloads`` into the weather table at ``target``; returns the table.
 
-    Rejected payloads are appended to ``<target>_quarantine``.  Rows for a
+    Rejected payloads are added, once each, to ``<target>_quarantine``.  Rows for a
     city and date already in the table are never replaced, and rerunning
-    the same payloads changes nothing.  The daily batch (one row per city
-    and date) is checkpointed to the shared checkpoint folder, so the
+    the same payloads changes nothing.  The daily rows (one per payload
+    and date) are checkpointed to the shared checkpoint folder, so the
     partition list and the append read the same rows and a lost executor
-    does not re-run the payload parse.
+    does not re-run the payload parse; the bodies are parsed once for both
+    the quarantine and the daily rows.
     """
-    parsed = parse_weather_payloads(payloads)
-    weather_quarantine(parsed).write.mode("append").parquet(f"{target}_quarantine")
-    batch = weather_table(candidate_rows(daily_per_payload(flatten_hourly(parsed)), kinds)).checkpoint()
+    combined = daily_with_rejects(parse_weather_payloads(payloads)).checkpoint()
+    rejected = combined.where(F.col("reason").isNotNull())
+    quarantine = rejected.select("payload_id", "city", "kind", "fetched_at", "status", "reason",
+                                 month_of(F.to_date("fetched_at")).alias("month"))
+    merge_new_keys(spark, quarantine, f"{target}_quarantine", ["payload_id"])
+    good = combined.where(F.col("reason").isNull() & F.col("date").isNotNull()).drop("status", "reason")
+    batch = weather_table(candidate_rows(good, kinds))
     merge_new_keys(spark, batch, target, ["city", "date"])
-    return spark.read.parquet(target)
+    return spark.read.schema(TABLE_SCHEMA).parquet(target)
 
 
 def _fresh_load(spark: SparkSession, source_dir: str, kinds: Sequence[str], job: str) -> DataFrame:

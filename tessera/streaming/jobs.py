@@ -81,10 +81,10 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys
     may not overwrite a path it reads), then swapped in with a dynamic
     partition overwrite.
     """
+    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not parts:
+        return
     if table_exists(spark, target):
-        parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        if not parts:
-            return
         current = spark.read.parquet(target).where(F.col(partition_col).isin(parts))
         kept = current.join(updates.select(*keys), keys, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
@@ -92,7 +92,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys
         merged = updates
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
 
 
@@ -124,10 +124,10 @@ def start_fx_replies(spark: SparkSession, landing: str, rates: DataFrame, target
         s = batch.sparkSession
         replies = reply_texts(convert_all(parse_requests(batch), rates)).select(
             "message_id", "chat_id", "reply", F.to_date("sent_at").alias("sent_date"))
+        dates = [r[0] for r in replies.select("sent_date").distinct().collect()]
+        if not dates:
+            return
         if table_exists(s, target):
-            dates = [r[0] for r in replies.select("sent_date").distinct().collect()]
-            if not dates:
-                return
             seen = s.read.parquet(target).where(F.col("sent_date").isin(dates)).select("message_id", "sent_date")
             replies = replies.join(seen, ["message_id", "sent_date"], "left_anti")
         replies.write.mode("append").partitionBy("sent_date").parquet(target)
