@@ -68,3 +68,17 @@ SALES_BY_CLASS_SQL = (f"SELECT travel_class, CAST(sum(amount) AS DECIMAL(38,2))
                       f"GROUP BY travel_class")
 SALES_TOTAL_REVENUE_SQL = f"SELECT CAST(sum(amount) AS DECIMAL(38,2)) AS sales FROM {_BASE}"
 SALES_EXPORT_CSV_SQL = SALES_DAILY_TREND_SQL
+
+
+def sales_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct tickets per origin and calendar month (month given by its first day)."""
+    sales = read_table(spark, source_dir, "ticket_sales").select(
+        "ticket_id", "origin", "sold_at", "amount").dropDuplicates(["ticket_id"])
+    return sales.groupBy("origin", F.trunc(F.to_date("sold_at"), "month").alias("month")).agg(
+        _revenue(), F.count(F.lit(1)).alias("tickets"))
+
+
+SALES_MONTHLY_REVENUE_SQL = """
+SELECT origin, CAST(date_trunc('month', sold_at) AS DATE) AS month, CAST(sum(amount) AS DECIMAL(38,2)) AS sales,
+       count(*) AS tickets
+FROM (SELECT DISTINCT * FROM ticket_sales) GROUP BY 1, 2"""

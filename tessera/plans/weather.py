@@ -456,3 +456,30 @@ FROM sp LEFT JOIN gr ON gr.city = sp.city AND gr.period = sp.period"""
 WEATHER_SUMMARY_SQL = _ENRICHED_SQL + """
 SELECT avg(avg_temp) AS avg_temp, sum(total_precip) AS total_precip, avg(avg_wind) AS avg_wind,
        avg(is_rainy) AS rainy_share, avg(comfort_index) AS avg_comfort, max(comfort_index) AS max_comfort FROM sel"""
+
+
+def city_extremes(weather: DataFrame) -> DataFrame:
+    """Per city the hottest, coldest, wettest and windiest day (earliest date on ties; NULLs ignored)."""
+    measures = [("hottest", "avg_temp", True), ("coldest", "avg_temp", False),
+                ("wettest", "total_precip", True), ("windiest", "avg_wind", True)]
+    long = weather.select("city", "date", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.col(col).alias("value"),
+                 (-F.col(col) if high else F.col(col)).alias("key"))
+        for name, col, high in measures])).alias("m")).select("city", "date", "m.*")
+    best = long.where(F.col("value").isNotNull()).groupBy("city", "measure").agg(
+        F.min_by(F.struct("date", "value"), F.struct("key", "date")).alias("b"))
+    return best.select("city", "measure", "b.date", "b.value")
+
+
+def weather_city_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each city's extreme days over the whole weather table."""
+    return city_extremes(daily_weather(spark, source_dir))
+
+
+WEATHER_CITY_EXTREMES_SQL = _W_SQL + """,
+l AS (SELECT city, date, 'hottest' AS measure, avg_temp AS value, -avg_temp AS k FROM w
+      UNION ALL SELECT city, date, 'coldest', avg_temp, avg_temp FROM w
+      UNION ALL SELECT city, date, 'wettest', total_precip, -total_precip FROM w
+      UNION ALL SELECT city, date, 'windiest', avg_wind, -avg_wind FROM w),
+r AS (SELECT *, row_number() OVER (PARTITION BY city, measure ORDER BY k, date) AS rn FROM l WHERE value IS NOT NULL)
+SELECT city, measure, date, value FROM r WHERE rn = 1"""
