@@ -68,3 +68,29 @@ def pivot_mean(df: DataFrame, index: str, columns: str, value: str, column_value
     if index_order is None:
         return wide
     return index_order.join(wide, index, "left").orderBy("order").drop("order")
+
+
+_NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_DATETIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def column_kind(dtype: T.DataType) -> str:
+    """'numeric' for integer, floating and decimal types, 'datetime' for dates and timestamps, else 'text'."""
+    if isinstance(dtype, _NUMERIC_TYPES):
+        return "numeric"
+    if isinstance(dtype, _DATETIME_TYPES):
+        return "datetime"
+    return "text"
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Only the columns of one kind ('numeric', 'datetime' or 'text'), in table order."""
+    return df.select(*[f.name for f in df.schema.fields if column_kind(f.dataType) == kind])
+
+
+def rate_by(df: DataFrame, keys: Sequence[str], flag_col: str, percent: bool = False) -> DataFrame:
+    """Mean of a 0/1 column per group, with the group size; as a 2-decimal percentage when asked."""
+    rate = F.avg(flag_col)
+    if percent:
+        rate = F.round(F.lit(100.0) * rate, 2)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), rate.alias("rate"))

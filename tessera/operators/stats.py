@@ -35,9 +35,14 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def _join_constant(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Attach a one-row-per-key-less table through a constant equi-join key."""
+    """Attach the one-row result of a global aggregate to every row.
+
+    ``right`` is a global (ungrouped) aggregate, so it has exactly one row;
+    it is broadcast, because a shuffled join on the constant key would send
+    every row of ``left`` to a single task.
+    """
     return (left.withColumn("__one", F.lit(1))
-            .join(right.withColumn("__one", F.lit(1)), "__one", how).drop("__one"))
+            .join(F.broadcast(right.withColumn("__one", F.lit(1))), "__one", how).drop("__one"))
 
 
 def _values(df: DataFrame, value: str | Column, by: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

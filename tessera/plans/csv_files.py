@@ -9,21 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tessera.operators.profile import column_kind
 from tessera.operators.stats import auto_histogram, describe_numeric
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-_DATETIME = (T.DateType, T.TimestampType, T.TimestampNTZType)
-
-
-def column_kind(dtype: T.DataType) -> str:
-    if isinstance(dtype, _NUMERIC):
-        return "numeric"
-    if isinstance(dtype, _DATETIME):
-        return "datetime"
-    return "text"
-
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if column_kind(f.dataType) == "numeric"]
