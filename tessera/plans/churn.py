@@ -258,3 +258,16 @@ def churn_score_tenure_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     order = spark.createDataFrame([(b, i) for i, b in enumerate(SHOWN_BANDS, start=1)], "band string, order int")
     wide = pivot_mean(banded.where(F.col("Tenure").isNotNull()), "band", "Tenure", "Exited", tenures, order)
     return wide.select("band", *[F.col(str(t)).alias(f"tenure_{t}") for t in tenures])
+
+
+def churn_rate_by_age_band(spark: SparkSession, source_dir: str, width: int = 10) -> DataFrame:
+    """Churn rate per ``width``-year age band (labelled by its first age) and country as stored."""
+    df = load(spark, source_dir).where(F.col("Age").isNotNull())
+    start = (F.floor(F.col("Age") / F.lit(width)) * F.lit(width)).cast("int")
+    return df.groupBy(start.alias("age_from"), "Geography").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("Exited").alias("churn_rate"))
+
+
+CHURN_RATE_BY_AGE_BAND_SQL = """
+SELECT CAST(floor(Age / 10) * 10 AS INTEGER) AS age_from, Geography, count(*) AS n, avg(Exited) AS churn_rate
+FROM bank_customers WHERE Age IS NOT NULL GROUP BY 1, 2"""

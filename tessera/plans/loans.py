@@ -194,3 +194,26 @@ FROM rs GROUP BY loan_id, kind"""
 LOAN_SCHEDULES_SQL = "WITH " + _SCHEDULE_SQL + """
 SELECT loan_id, kind, period, strftime(payment_date, '%d.%m.%Y') AS date_text, opening, payment, interest,
        principal, closing FROM rs"""
+
+
+def portfolio_cashflow(rounded_schedule: DataFrame) -> DataFrame:
+    """Scheduled payments per calendar month and kind: count, and exact sums of the rounded amounts."""
+    return rounded_schedule.groupBy(F.trunc("payment_date", "month").alias("month"), "kind").agg(
+        F.count(F.lit(1)).alias("payments"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("payment", "interest", "principal")])
+
+
+def loan_portfolio_cashflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cash flow of all valid loans: what the book expects to collect, split into interest and principal.
+
+    Aggregated right after the explode, so each loan's periods collapse
+    map-side and the shuffle carries months, not payments.
+    """
+    return portfolio_cashflow(rounded(schedule(_valid(spark, source_dir))))
+
+
+LOAN_PORTFOLIO_CASHFLOW_SQL = "WITH " + _SCHEDULE_SQL + """
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, kind, count(*) AS payments,
+       CAST(sum(payment) AS DECIMAL(38,2)) AS payment, CAST(sum(interest) AS DECIMAL(38,2)) AS interest,
+       CAST(sum(principal) AS DECIMAL(38,2)) AS principal
+FROM rs GROUP BY 1, 2"""
