@@ -155,3 +155,14 @@ def test_date_columns_month_first(spark, tmp_path):
     assert df.schema["sentiment"].dataType.simpleString() == "string"
     assert rows[0].sentiment == "1"
     assert df.where(F.col("note") == "a").count() == 1
+
+
+def test_churn_pivot_holds_the_matrix_cells(spark, data_root):
+    from tessera.plans import churn
+
+    folder = f"{data_root}/sf0.01"
+    long = {(r.band, r.tenure): r.churn_rate for r in churn.churn_score_tenure_matrix(spark, folder).collect()}
+    wide = churn.churn_score_tenure_pivot(spark, folder).collect()
+    assert [r.band for r in wide] == list(churn.SHOWN_BANDS)
+    cells = {(r.band, int(k.split("_")[1])): v for r in wide for k, v in r.asDict().items() if k != "band"}
+    assert cells == long
