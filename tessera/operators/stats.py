@@ -1,8 +1,9 @@
 """Distribution statistics: exact quantiles, box statistics, histograms, densities.
 
 Exact quantiles are computed without buffering a group in one task: the
-values are range-partitioned on ``(group, value)``, so a group holding a
-third of all rows is spread over many tasks, and each row's global rank is
+values are range-partitioned on ``(group, value, row id)``, so a group
+holding a third of all rows, even a single repeated value, is spread over
+many tasks, and each row's global rank is
 its position inside its partition plus the counts of earlier partitions.
 Only the few rows whose rank a quantile needs are kept.  Linear
 interpolation follows ``position = p * (n - 1)`` like NumPy's default and
@@ -55,8 +56,11 @@ def _values(df: DataFrame, value: str | Column, by: Sequence[str], extra: Sequen
 def _ranked_with_sizes(df: DataFrame, value: str | Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(ranked rows, group sizes): ``*by, __value, rank`` and ``*by, n``."""
     by = list(by)
-    base = _values(df, value, by)
-    ordered = base.repartitionByRange(*[F.col(k) for k in by], F.col(_V)).sortWithinPartitions(*by, _V)
+    # A per-row id as the last range key makes keys unique, so a value
+    # repeated in a third of the rows is still split over many tasks.
+    base = _values(df, value, by).withColumn("__tie", F.monotonically_increasing_id())
+    ordered = (base.repartitionByRange(*[F.col(k) for k in by], F.col(_V), F.col("__tie"))
+               .sortWithinPartitions(*by, _V, "__tie").drop("__tie"))
     tagged = ordered.select(
         "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
     tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
@@ -294,7 +298,8 @@ def with_global_position(df: DataFrame, order: Sequence[str], name: str = "posit
     so no single task ever sees all rows.
     """
     order = list(order)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    base = df.withColumn("__tie", F.monotonically_increasing_id())
+    ordered = base.repartitionByRange(*order, "__tie").sortWithinPartitions(*order, "__tie").drop("__tie")
     tagged = ordered.select("*", F.spark_partition_id().alias("__pid"),
                             F.monotonically_increasing_id().alias("__mid"))
     tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))

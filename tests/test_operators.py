@@ -170,3 +170,16 @@ def test_global_position_is_exact(spark):
     got = {r.line: r.position for r in with_global_position(df, ["x", "line"]).collect()}
     expected = {line: pos for pos, (_, line) in enumerate(sorted(data), start=1)}
     assert got == expected
+
+
+def test_repeated_value_is_split_across_range_partitions(spark):
+    from tessera.operators.stats import _ranked_with_sizes
+
+    # a third of the rows share one value, as zero balances do
+    df = spark.range(30000).select(F.lit("g").alias("g"),
+                                   F.when(F.col("id") % 3 == 0, F.lit(0.0)).otherwise(F.col("id") * 1.0).alias("v"))
+    ranked, sizes = _ranked_with_sizes(df, "v", ["g"])
+    per_part = ranked.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r[1] for r in per_part) < 0.3 * 30000 or len(per_part) == 1
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(30000))
+    assert sizes.first()["n"] == 30000
