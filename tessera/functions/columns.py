@@ -127,16 +127,25 @@ def split_words(text: str | Column) -> Column:
 
 
 def round_money(value: str | Column) -> Column:
-    """Round a double to cents from its exact binary value (2.675 gives 2.67).
-
-    ``format_number`` rounds the exact binary expansion half-to-even, as
-    Python's ``round(x, 2)`` does; ``round`` and ``bround`` would round the
-    shortest decimal text instead.  Values too large for decimal(18,2) give
-    NULL.
+    """Round a double to cents from its exact binary value (2.675 gives 2.67), as Python's ``round(x, 2)``.
+
+    Values close to a half cent (relative distance below 1e-9) go through
+    ``format_number``, which rounds the exact binary expansion half-to-even.
+    All others are rounded as decimals: they are too far from a half cent
+    for the shortest decimal text and the exact value to round differently,
+    and decimal rounding costs about half as much.  Values too large for
+    decimal(18,2) give NULL.
     """
-    text = F.replace(F.format_number(col_of(value), 2), F.lit(","), F.lit(""))
-    return F.when(col_of(value).isNull() | F.isnan(col_of(value)), F.lit(None)).otherwise(
-        text.try_cast("decimal(18,2)"))
+    x = col_of(value)
+    scaled = x * F.lit(200.0)
+    nearest = F.rint(scaled)
+    near_half_cent = ((F.abs(scaled - nearest) <= F.abs(scaled) * F.lit(1e-9) + F.lit(1e-9))
+                      & (F.pmod(nearest, F.lit(2.0)) == 1.0))
+    exact = F.replace(F.format_number(x, 2), F.lit(","), F.lit("")).try_cast("decimal(18,2)")
+    fast = F.round(x.try_cast("decimal(38,12)"), 2).try_cast("decimal(18,2)")
+    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("decimal(18,2)"))
+            .when(near_half_cent, exact)
+            .otherwise(fast))
 
 
 def floor_div(a: Column, b: Column) -> Column:
