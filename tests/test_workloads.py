@@ -166,3 +166,39 @@ def test_churn_pivot_holds_the_matrix_cells(spark, data_root):
     assert [r.band for r in wide] == list(churn.SHOWN_BANDS)
     cells = {(r.band, int(k.split("_")[1])): v for r in wide for k, v in r.asDict().items() if k != "band"}
     assert cells == long
+
+
+def test_temperature_deciles_within_rank_bound(spark, data_root):
+    import numpy as np
+
+    folder = f"{data_root}/sf0.01"
+    got = weather.weather_temperature_quantiles_approx(spark, folder).collect()
+    hourly = weather.weather_hourly_rows(spark, folder).where(F.col("temperature").isNotNull())
+    values: dict[str, list[float]] = {}
+    for r in hourly.select("city", "temperature").collect():
+        values.setdefault(r.city, []).append(r.temperature)
+    assert {r.city for r in got} == set(values)
+    for r in got:
+        vals = np.sort(np.array(values[r.city]))
+        n = len(vals)
+        ranks = np.nonzero(vals == r.value)[0] + 1
+        assert ranks.size and np.min(np.abs(ranks - r.p * n)) <= 0.01 * n + 1
+
+
+def _canonical(row: dict) -> str:
+    return json.dumps(row, sort_keys=True, ensure_ascii=False)
+
+
+def test_answer_sheet_holds_every_answer(spark, data_root):
+    from tessera.plans import vacancies
+
+    folder = f"{data_root}/sf0.01"
+    sheet = vacancies.job_market_answers(spark, folder)
+    by_q: dict[str, list[dict]] = {}
+    for r in sheet.collect():
+        by_q.setdefault(r.question, []).append(json.loads(r.answer))
+    for name in ("top_employers", "ds_skill_counts", "employer_city_breakdown", "vacancy_count"):
+        direct = [json.loads(j) for j in getattr(vacancies, name)(spark, folder).select(
+            F.to_json(F.struct("*"))).toPandas().iloc[:, 0]]
+        assert sorted(map(_canonical, by_q[name])) == sorted(map(_canonical, direct))
+    assert len(by_q) == 19
