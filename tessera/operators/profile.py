@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.stats import with_global_position
+
 
 def missing(field: T.StructField) -> Column:
     """NULL test for a column; a floating NaN counts as missing too."""
@@ -37,8 +39,11 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def distinct_values(df: DataFrame, col: str, limit: int | None = None) -> DataFrame:
     """Sorted distinct non-NULL values with a 1-based ``position``; ``limit`` keeps the first ones."""
     d = df.where(F.col(col).isNotNull()).select(col).distinct()
-    if limit is not None:
-        d = d.orderBy(col).limit(limit)
+    if limit is None:
+        # Distinct values may be as many as the rows: number them without one task.
+        return with_global_position(d, [col], "position").withColumn(
+            "position", F.col("position").cast("int"))
+    d = d.orderBy(col).limit(limit)
     return d.withColumn("position", F.row_number().over(Window.orderBy(col)).cast("int"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
     any_present, contains_any, doubled_midpoint, exact_mean_rounded, floor_div, tab_count)
+from tessera.operators.stats import with_global_position
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -397,10 +398,12 @@ def job_market_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     for number, (name, fn) in enumerate(questions, start=1):
         res = fn(spark, source_dir)
         cols = res.columns
-        order = [F.col(c) for c in cols]
-        part = res.select(
+        # Answers such as the list of data vacancies grow with the table, so
+        # positions come from a range-partitioned sort, not a one-task window.
+        numbered = with_global_position(res, cols, "__position")
+        part = numbered.select(
             F.lit(number).alias("number"), F.lit(name).alias("question"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+            F.col("__position").cast("int").alias("position"),
             F.to_json(F.struct(*cols)).alias("answer"))
         sheet = part if sheet is None else sheet.unionByName(part)
     return sheet

@@ -183,3 +183,14 @@ def test_repeated_value_is_split_across_range_partitions(spark):
     assert max(r[1] for r in per_part) < 0.3 * 30000 or len(per_part) == 1
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(30000))
     assert sizes.first()["n"] == 30000
+
+
+def test_distinct_values_numbered_in_order_without_nulls(spark):
+    from tessera.operators.profile import distinct_values
+
+    rows = [("b",), ("a",), (None,), ("b",), ("c",), ("a",), (None,), ("d",)]
+    df = spark.createDataFrame(rows, "v string").repartition(3)
+    full = [(r.v, r.position) for r in distinct_values(df, "v").orderBy("position").collect()]
+    assert full == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    first = [(r.v, r.position) for r in distinct_values(df, "v", limit=2).orderBy("position").collect()]
+    assert first == [("a", 1), ("b", 2)]
