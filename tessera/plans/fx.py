@@ -75,6 +75,32 @@ def daily_fetches(rates: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("fetched_at", "payload_id"))).alias("fetches"))
 
 
+def rate_changes(rates: DataFrame) -> DataFrame:
+    """Per base, quote and day the day's last fetched rate against the previous day that has one.
+
+    The last rate of a day (latest fetched_at, then highest payload_id) is a
+    map-side combined aggregate; the day-over-day step is a window per
+    currency pair, which holds one row per calendar day whatever the
+    number of fetches.  A jump in ``pct_change`` points at a bad payload.
+    """
+    daily = rates.where((F.col("quote") != F.col("base")) & F.col("rate").isNotNull()).groupBy(
+        "base", "quote", F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).cast("int").alias("fetches"),
+        F.max_by("rate", F.struct("fetched_at", "payload_id")).alias("rate"))
+    pair = Window.partitionBy("base", "quote").orderBy("day")
+    prev = F.lag("rate").over(pair)
+    stepped = daily.select("*", F.lag("day").over(pair).alias("prev_day"), prev.alias("prev_rate"))
+    change = F.col("rate") - F.col("prev_rate")
+    return stepped.select("base", "quote", "day", "fetches", "rate", "prev_day", "prev_rate",
+                          change.alias("change"),
+                          F.try_divide(F.lit(100.0) * change, F.col("prev_rate")).alias("pct_change"))
+
+
+def fx_rate_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-over-day change of each currency pair's last fetched rate, from the good rate payloads."""
+    return rate_changes(rates_table(load_rate_payloads(spark, source_dir)))
+
+
 def rate_index(rates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The as-of index of the rate fetches, built from the fetches alone.
 
@@ -275,3 +301,17 @@ SELECT message_id, chat_id, CASE st
   WHEN 'pair_missing' THEN 'Ошибка: Невозможно сконвертировать ' || base_word || ' в ' || quote_word
   END AS reply
 FROM al"""
+FX_RATE_CHANGES_SQL = "WITH " + _RATES_SQL + """,
+dl AS (SELECT base, quote, CAST(fetched_at AS DATE) AS day, rate,
+              count(*) OVER (PARTITION BY base, quote, CAST(fetched_at AS DATE)) AS fetches,
+              row_number() OVER (PARTITION BY base, quote, CAST(fetched_at AS DATE)
+                                 ORDER BY fetched_at DESC, payload_id DESC) AS k
+       FROM rt WHERE quote <> base AND rate IS NOT NULL),
+ls AS (SELECT base, quote, day, CAST(fetches AS INTEGER) AS fetches, rate FROM dl WHERE k = 1)
+SELECT base, quote, day, fetches, rate,
+       lag(day) OVER (PARTITION BY base, quote ORDER BY day) AS prev_day,
+       lag(rate) OVER (PARTITION BY base, quote ORDER BY day) AS prev_rate,
+       rate - lag(rate) OVER (PARTITION BY base, quote ORDER BY day) AS change,
+       100.0 * (rate - lag(rate) OVER (PARTITION BY base, quote ORDER BY day))
+         / nullif(lag(rate) OVER (PARTITION BY base, quote ORDER BY day), 0) AS pct_change
+FROM ls"""

@@ -29,7 +29,7 @@ from tessera.functions.columns import cut, flag
 from tessera.operators.incremental import earliest_per_key, merge_new_keys, month_of
 from tessera.operators.stats import box_stats, equal_width_histogram, exact_quantiles
 from tessera.operators.timeseries import moving_average, resample
-from tessera.session import work_dir
+from tessera.session import shared_root, work_dir
 from tessera.sources.payloads import flatten_hourly, parse_weather_payloads, weather_quarantine
 from tessera.sources.tables import read_table
 
@@ -471,6 +471,43 @@ def city_extremes(weather: DataFrame) -> DataFrame:
     return best.select("city", "measure", "b.date", "b.value")
 
 
+def forecast_error(daily: DataFrame) -> DataFrame:
+    """Per city and lead day, how far forecast daily values fall from the observed ones.
+
+    ``daily`` holds one row per payload and date.  The observed day is the
+    archive row of the earliest payload fetched after that day (the row
+    the weather table keeps); every forecast payload's row for a day at
+    ``lead_days`` after its fetch date is paired with it.  Errors are
+    forecast minus observed; NULL readings drop out of their measure only.
+    The observed side is a map-side combined aggregate, so a city and day
+    covered by many fetches never gathers its rows in one task.
+    """
+    fetch_date = F.to_date("fetched_at")
+    observed = daily.where((F.col("kind") == "archive") & (F.col("date") < fetch_date)).groupBy(
+        "city", "date").agg(F.min_by(F.struct(*METRICS), F.struct("fetched_at", "payload_id")).alias("o"))
+    forecast = daily.where((F.col("kind") == "forecast") & (F.col("date") >= fetch_date)).select(
+        "city", "date", F.datediff("date", fetch_date).alias("lead_days"), *METRICS)
+    pairs = forecast.join(observed, ["city", "date"])
+    measures = []
+    for metric, short in zip(METRICS, ("temp", "precip", "wind")):
+        err = F.col(metric) - F.col(f"o.{metric}")
+        measures += [F.avg(err).alias(f"{short}_bias"), F.avg(F.abs(err)).alias(f"{short}_mae")]
+    return pairs.groupBy("city", "lead_days").agg(F.count(F.lit(1)).alias("n"), *measures)
+
+
+def weather_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error by city and lead day over every good payload.
+
+    The payload bodies are parsed once: the daily rows, far smaller than the
+    bodies, are checkpointed to the shared folder and feed both sides of
+    the comparison.
+    """
+    shared_root(spark)
+    parsed = parse_weather_payloads(load_payloads(spark, source_dir))
+    daily = daily_per_payload(flatten_hourly(parsed)).checkpoint()
+    return forecast_error(daily)
+
+
 def weather_city_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each city's extreme days over the whole weather table."""
     return city_extremes(daily_weather(spark, source_dir))
@@ -483,3 +520,17 @@ l AS (SELECT city, date, 'hottest' AS measure, avg_temp AS value, -avg_temp AS k
       UNION ALL SELECT city, date, 'windiest', avg_wind, -avg_wind FROM w),
 r AS (SELECT *, row_number() OVER (PARTITION BY city, measure ORDER BY k, date) AS rn FROM l WHERE value IS NOT NULL)
 SELECT city, measure, date, value FROM r WHERE rn = 1"""
+
+WEATHER_FORECAST_ERROR_SQL = "WITH " + _HOURLY_SQL + """,
+ob AS (SELECT DISTINCT ON (city, date) city, date, avg_temp, total_precip, avg_wind FROM d
+       WHERE kind = 'archive' AND date < CAST(fetched_at AS DATE) ORDER BY city, date, fetched_at, payload_id),
+fc AS (SELECT city, date, CAST(date_diff('day', CAST(fetched_at AS DATE), date) AS INTEGER) AS lead_days,
+              avg_temp, total_precip, avg_wind FROM d
+       WHERE kind = 'forecast' AND date >= CAST(fetched_at AS DATE))
+SELECT fc.city, fc.lead_days, count(*) AS n,
+       avg(fc.avg_temp - ob.avg_temp) AS temp_bias, avg(abs(fc.avg_temp - ob.avg_temp)) AS temp_mae,
+       avg(fc.total_precip - ob.total_precip) AS precip_bias,
+       avg(abs(fc.total_precip - ob.total_precip)) AS precip_mae,
+       avg(fc.avg_wind - ob.avg_wind) AS wind_bias, avg(abs(fc.avg_wind - ob.avg_wind)) AS wind_mae
+FROM fc JOIN ob ON fc.city = ob.city AND fc.date = ob.date
+GROUP BY fc.city, fc.lead_days"""
