@@ -129,7 +129,11 @@ def as_of_payload(requests: DataFrame, rates: DataFrame) -> DataFrame:
     """
     index, span = rate_index(rates)
     req = requests.withColumn("day", F.to_date("sent_at"))
-    joined = req.join(index, ["base", "day"], "left").join(span, "base", "left")
+    # ``span`` has one row per base currency, a set bounded by the currency
+    # codes, so it is always broadcast: a shuffle on three keys would put a
+    # third of the requests in one task.  ``index`` (bases x calendar days)
+    # is left to the size-checked join choice.
+    joined = req.join(index, ["base", "day"], "left").join(F.broadcast(span), "base", "left")
     same_day = F.filter("fetches", lambda h: h["fetched_at"] <= F.col("sent_at"))
     chosen = (F.when(F.col("day") > F.col("__last_day"), F.col("final"))
               .otherwise(F.coalesce(F.try_element_at(same_day, F.lit(-1)), F.col("carry"))))
