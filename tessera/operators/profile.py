@@ -51,7 +51,9 @@ def value_counts(df: DataFrame, col: str | Column, name: str = "value") -> DataF
     """Frequency of each value, with its percentage of all counted rows: ``value, n, pct``."""
     c = F.col(col) if isinstance(col, str) else col
     counts = df.groupBy(c.alias(name)).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    # The total is a scalar subquery, evaluated once: a column may hold as
+    # many distinct values as rows, so no unpartitioned window over them.
+    total = counts.agg(F.sum("n")).scalar()
     return counts.withColumn("pct", F.lit(100.0) * F.col("n") / total)
 
 

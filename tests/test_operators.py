@@ -194,3 +194,12 @@ def test_distinct_values_numbered_in_order_without_nulls(spark):
     assert full == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
     first = [(r.v, r.position) for r in distinct_values(df, "v", limit=2).orderBy("position").collect()]
     assert first == [("a", 1), ("b", 2)]
+
+
+def test_value_counts_share_of_all_rows(spark):
+    from tessera.operators.profile import value_counts
+
+    rows = [("x",), ("y",), ("x",), (None,), ("x",), (None,), ("z",), ("y",)]
+    df = spark.createDataFrame(rows, "v string").repartition(3)
+    got = {r.value: (r.n, round(r.pct, 6)) for r in value_counts(df, "v").collect()}
+    assert got == {"x": (3, 37.5), "y": (2, 25.0), None: (2, 25.0), "z": (1, 12.5)}
