@@ -88,8 +88,8 @@ def rate_changes(rates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("fetches"),
         F.max_by("rate", F.struct("fetched_at", "payload_id")).alias("rate"))
     pair = Window.partitionBy("base", "quote").orderBy("day")
-    prev = F.lag("rate").over(pair)
-    stepped = daily.select("*", F.lag("day").over(pair).alias("prev_day"), prev.alias("prev_rate"))
+    stepped = daily.select("*", F.lag("day").over(pair).alias("prev_day"),
+                           F.lag("rate").over(pair).alias("prev_rate"))
     change = F.col("rate") - F.col("prev_rate")
     return stepped.select("base", "quote", "day", "fetches", "rate", "prev_day", "prev_rate",
                           change.alias("change"),
