@@ -202,3 +202,66 @@ def test_answer_sheet_holds_every_answer(spark, data_root):
             F.to_json(F.struct("*"))).toPandas().iloc[:, 0]]
         assert sorted(map(_canonical, by_q[name])) == sorted(map(_canonical, direct))
     assert len(by_q) == 19
+
+
+def test_forecast_error_pairs_forecasts_with_first_observation(spark):
+    d, t = dt.date, dt.datetime
+    cols = ("payload_id bigint, city string, kind string, fetched_at timestamp_ntz, date date, "
+            "avg_temp double, total_precip double, avg_wind double")
+    rows = [
+        # Forecasts fetched on 1 March: lead 0 and lead 2, one with a NULL temperature.
+        (1, "A", "forecast", t(2025, 3, 1, 6), d(2025, 3, 1), 10.0, 1.0, 5.0),
+        (1, "A", "forecast", t(2025, 3, 1, 6), d(2025, 3, 3), None, 0.0, 7.0),
+        # A forecast row for the day before its fetch date is not a forecast.
+        (1, "A", "forecast", t(2025, 3, 1, 6), d(2025, 2, 28), 99.0, 9.0, 9.0),
+        # A later forecast of 3 March (lead 1) and one with nothing observed yet.
+        (2, "A", "forecast", t(2025, 3, 2, 6), d(2025, 3, 3), 14.0, 2.0, 6.0),
+        (2, "A", "forecast", t(2025, 3, 2, 6), d(2025, 3, 9), 14.0, 2.0, 6.0),
+        # Two archives cover 1 and 3 March: the earliest fetch is the observation.
+        (3, "A", "archive", t(2025, 3, 5, 6), d(2025, 3, 1), 12.0, 0.0, 4.0),
+        (3, "A", "archive", t(2025, 3, 5, 6), d(2025, 3, 3), 11.0, 1.0, 5.0),
+        (4, "A", "archive", t(2025, 3, 6, 6), d(2025, 3, 1), 50.0, 50.0, 50.0),
+        # An archive row for its own fetch date is incomplete and never observed.
+        (5, "A", "archive", t(2025, 3, 9, 6), d(2025, 3, 9), 0.0, 0.0, 0.0),
+        # Another city with a forecast at lead 0 only.
+        (6, "B", "forecast", t(2025, 3, 1, 6), d(2025, 3, 1), 5.0, 0.0, 1.0),
+        (7, "B", "archive", t(2025, 3, 4, 6), d(2025, 3, 1), 3.0, 0.5, 2.0),
+    ]
+    got = {(r.city, r.lead_days): r.asDict() for r in
+           weather.forecast_error(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {("A", 0), ("A", 1), ("A", 2), ("B", 0)}
+    a0 = got[("A", 0)]
+    assert (a0["n"], a0["temp_bias"], a0["temp_mae"], a0["precip_bias"], a0["wind_bias"]) == (1, -2.0, 2.0, 1.0, 1.0)
+    a1 = got[("A", 1)]
+    assert (a1["n"], a1["temp_bias"], a1["precip_mae"], a1["wind_mae"]) == (1, 3.0, 1.0, 1.0)
+    a2 = got[("A", 2)]
+    assert (a2["n"], a2["temp_bias"], a2["temp_mae"], a2["precip_bias"], a2["wind_bias"]) == (1, None, None, -1.0, 2.0)
+    b0 = got[("B", 0)]
+    assert (b0["n"], b0["temp_bias"], b0["precip_bias"], b0["wind_mae"]) == (1, 2.0, -0.5, 1.0)
+
+
+def test_rate_changes_use_last_fetch_of_each_day(spark):
+    t = dt.datetime
+    cols = "payload_id bigint, base string, fetched_at timestamp_ntz, quote string, rate double"
+    rows = [
+        (1, "USD", t(2025, 1, 1, 8), "EUR", 0.90),
+        (2, "USD", t(2025, 1, 1, 20), "EUR", 0.95),
+        # Same fetch time as payload 2: the larger payload id is the later one.
+        (3, "USD", t(2025, 1, 1, 20), "EUR", 1.00),
+        (3, "USD", t(2025, 1, 1, 20), "USD", 1.0),
+        # 2 January has no EUR quote; 3 January has a NULL rate besides a good one.
+        (4, "USD", t(2025, 1, 2, 9), "RUB", 0.0),
+        (5, "USD", t(2025, 1, 3, 9), "EUR", 1.10),
+        (6, "USD", t(2025, 1, 3, 12), "EUR", None),
+        (6, "USD", t(2025, 1, 3, 12), "RUB", 90.0),
+    ]
+    got = {(r.quote, r.day.isoformat()): r.asDict() for r in
+           fx.rate_changes(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {("EUR", "2025-01-01"), ("EUR", "2025-01-03"), ("RUB", "2025-01-02"), ("RUB", "2025-01-03")}
+    first = got[("EUR", "2025-01-01")]
+    assert (first["fetches"], first["rate"], first["prev_rate"], first["pct_change"]) == (3, 1.00, None, None)
+    later = got[("EUR", "2025-01-03")]
+    assert later["prev_day"] == dt.date(2025, 1, 1) and later["fetches"] == 1
+    assert abs(later["change"] - 0.10) < 1e-12 and abs(later["pct_change"] - 10.0) < 1e-9
+    rub = got[("RUB", "2025-01-03")]
+    assert (rub["prev_rate"], rub["change"], rub["pct_change"]) == (0.0, 90.0, None)
