@@ -365,8 +365,8 @@ def publish_snapshot(jm: JobMarket, target: str) -> DataFrame:
     for name in TABLES:
         getattr(jm, name).write.mode("overwrite").parquet(f"{target}/{name}")
     checks = job_market_checks(jm)
-    checks.write.mode("overwrite").parquet(f"{target}/_checks")
-    return jm.vacancies.sparkSession.read.parquet(f"{target}/_checks")
+    checks.write.mode("overwrite").parquet(f"{target}/quality_checks")
+    return jm.vacancies.sparkSession.read.parquet(f"{target}/quality_checks")
 
 
 def job_market_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
