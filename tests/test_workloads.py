@@ -265,3 +265,43 @@ def test_rate_changes_use_last_fetch_of_each_day(spark):
     assert abs(later["change"] - 0.10) < 1e-12 and abs(later["pct_change"] - 10.0) < 1e-9
     rub = got[("RUB", "2025-01-03")]
     assert (rub["prev_rate"], rub["change"], rub["pct_change"]) == (0.0, 90.0, None)
+
+
+def test_encoding_detection_matches_python_decoding(spark, tmp_path):
+    from tessera.sources.csv import detect_encodings
+
+    # Made-up file contents: Cyrillic text in two encodings, a byte cp1251 cannot decode, an empty file.
+    text = "Фамилия;Город\nИванов;Москва\r\nПетров;Тверь\n"
+    files = {
+        "utf8.csv": text.encode("utf-8"),
+        "cp1251.csv": text.encode("cp1251"),
+        "latin.csv": b"name\ncaf\xe9 \x98\n",
+        "empty.csv": b"",
+        "имя с пробелом.csv": ("x\n" * 5000 + "ё\n").encode("utf-8"),
+        "a+b 100%.csv": "Имя\nЁж\n".encode("cp1251"),
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+
+    def python_choice(data: bytes) -> str:
+        for enc in ("utf-8", "cp1251", "latin-1"):
+            try:
+                data.decode(enc)
+                return enc
+            except UnicodeDecodeError:
+                continue
+        raise AssertionError("latin-1 decodes every byte")
+
+    got = {r.path.rsplit("/", 1)[-1]: r.encoding for r in detect_encodings(spark, str(tmp_path)).collect()}
+    # Empty files hold no header and no rows; like every Spark file scan, detection skips them.
+    assert got == {name: python_choice(data) for name, data in files.items() if data}
+
+
+def test_any_encoding_read_keeps_odd_file_names(spark, tmp_path):
+    from tessera.sources.csv import read_csv_any_encoding
+
+    # Made-up rows; file names carry a space, Cyrillic letters, '+' and '%'.
+    (tmp_path / "имя с пробелом.csv").write_bytes("name;city\nИванов;Москва\n".encode("cp1251"))
+    (tmp_path / "a+b 100%.csv").write_bytes("name;city\nПетров;Тверь\nСидоров;Омск\n".encode("utf-8"))
+    rows = sorted((r.name, r.city, r.encoding) for r in read_csv_any_encoding(spark, str(tmp_path)).collect())
+    assert rows == [("Иванов", "Москва", "cp1251"), ("Петров", "Тверь", "utf-8"), ("Сидоров", "Омск", "utf-8")]
