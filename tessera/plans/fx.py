@@ -70,9 +70,9 @@ def fx_rates_flatten(spark: SparkSession, source_dir: str, quarantine: str | Non
 
 def daily_fetches(rates: DataFrame) -> DataFrame:
     """Per base and calendar day, that day's fetches (fetched_at, payload_id) in time order."""
-    heads = rates.select("base", "fetched_at", "payload_id").distinct()
-    return heads.groupBy("base", F.to_date("fetched_at").alias("day")).agg(
-        F.array_sort(F.collect_list(F.struct("fetched_at", "payload_id"))).alias("fetches"))
+    # One row per quote comes in; the set keeps each fetch once, in the same single shuffle.
+    return rates.groupBy("base", F.to_date("fetched_at").alias("day")).agg(
+        F.array_sort(F.collect_set(F.struct("fetched_at", "payload_id"))).alias("fetches"))
 
 
 def rate_changes(rates: DataFrame) -> DataFrame:
