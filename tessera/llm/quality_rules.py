@@ -49,7 +49,7 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray, prior: float = 2.0) -> np.n
     return np.log((trusted + prior * share * BUCKETS) / (trusted.sum() + prior * BUCKETS) / share)
 
 
-def judge(documents: DataFrame, ratios: np.ndarray, threshold: float = -0.5) -> DataFrame:
+def judge(documents: DataFrame, ratios: np.ndarray, threshold: float = -0.15) -> DataFrame:
     """Every row with its figures, ``log_ratio`` (mean over words and pairs) and ``kept``.
 
     A document fails outright with fewer than 50 words or when more than half of its

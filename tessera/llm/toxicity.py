@@ -35,13 +35,14 @@ class FactorizationMachine:
         return out
 
 
-def fit(examples: DataFrame, sample: int = 12_000, rank: int = 4, epochs: int = 6,
-        min_rows: int = 5, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+def fit(examples: DataFrame, sample: int = 12_000, rank: int = 4, epochs: int = 30,
+        min_rows: int = 3, relevance: float = 10.83, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
     """Fit on rows of ``terms`` and ``label``.
 
     At most ``sample`` rows are used, those first in an order by hash, so the driver's
     memory is bounded whatever the number of labels.  Terms in fewer than ``min_rows``
-    of them keep a weight of zero.  Adaptive gradient steps run over small batches.
+    of them, or whose chi-square with the label is below ``relevance`` (one in a thousand
+    by chance), keep a weight of zero.  Adaptive gradient steps run over small batches.
     """
     rows = (examples.where("label IN (0, 1)").select("terms", "label")
             .orderBy(F.xxhash64("terms"), "label").limit(sample).toPandas())
@@ -50,9 +51,15 @@ def fit(examples: DataFrame, sample: int = 12_000, rank: int = 4, epochs: int =
         return FactorizationMachine(0.0, weights, vectors)
     label = rows["label"].to_numpy(float)
     seen = np.bincount(np.concatenate([np.asarray(r, np.int64) for r in rows["terms"]]), minlength=BUCKETS)
-    known = [np.asarray(r, np.int64)[seen[np.asarray(r, np.int64)] >= min_rows] for r in rows["terms"]]
+    hits = np.bincount(np.concatenate([np.asarray(r, np.int64) for r in rows.loc[label == 1, "terms"]] or [[]])
+                       .astype(np.int64), minlength=BUCKETS)
+    share, count = label.mean(), len(label)
+    expected = seen * share
+    spread = np.maximum(expected * (1 - share) * (1 - seen / count), 1e-9)
+    useful = (seen >= min_rows) & ((hits - expected) ** 2 / spread >= relevance)
+    known = [np.asarray(r, np.int64)[useful[np.asarray(r, np.int64)]] for r in rows["terms"]]
     random = np.random.default_rng(7)
-    active = np.flatnonzero(seen >= min_rows)
+    active = np.flatnonzero(useful)
     vectors[active] = random.normal(0, 0.01, (len(active), rank))
     share = (label.sum() + 1) / (len(label) + 2)
     bias, grown_w, grown_v = float(np.log(share / (1 - share))), np.full(BUCKETS, 1e-6), np.full((BUCKETS, rank), 1e-6)
