@@ -13,10 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import lower_ascii, mix, small_batches, word_hashes
+from tessera.llm.text import lower_ascii, mix, small_batches, staged, word_hashes
 from tessera.session import work_dir
 
 EDGE = np.int64(-7046029254386353131)  # the end of a text, and the context of its first word
+COMBINED = 1 << 20  # words whose pairs a task adds up before it passes them on
 
 
 def _tokens(hashes: np.ndarray) -> np.ndarray:
@@ -27,23 +28,19 @@ def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + word.view(np.uint64)).view(np.int64)
 
 
-def _save(rows: DataFrame, folder: str, name: str, parts: int) -> None:
-    """Write rows (key, values...) as one sorted key array and one value array for each part."""
-    columns = rows.columns[1:]
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges of the 64-bit numbers each key lies in; keys are hashes, so parts are even."""
+    return (((keys >> np.int64(48)) + 32768) * parts) >> 16
 
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("key")
-        keys, part = group["key"].to_numpy(np.int64), group["part"].iloc[0]
-        for kind, array in (("keys", keys), ("values", group[columns].to_numpy(np.int64))):
-            unfinished = f"{folder}/{uuid.uuid4().hex}.tmp"  # a repeated task replaces the file as a whole
-            with open(unfinished, "wb") as file:
-                np.save(file, array)
-            os.replace(unfinished, f"{folder}/{name}-{kind}-{part}.npy")
-        return pd.DataFrame({"written": [len(keys)]})
 
-    # Keys are hashes, so the parts are even; their number follows the shuffle partitions.
-    rows.withColumn("part", F.pmod("key", F.lit(parts))).groupBy("part").applyInPandas(
-        write, "written long").agg(F.sum("written")).collect()
+def _store(folder: str, name: str, part: int, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write one part as a sorted key array and an array of values in the narrowest type that holds them."""
+    values = values.astype(np.min_scalar_type(int(values.max())))
+    for kind, array in (("keys", keys), ("values", values)):
+        unfinished = f"{folder}/{uuid.uuid4().hex}.tmp"  # a repeated task replaces the file as a whole
+        with open(unfinished, "wb") as file:
+            np.save(file, array)
+        os.replace(unfinished, f"{folder}/{name}-{kind}-{part}.npy")
 
 
 @dataclass(frozen=True)
@@ -79,43 +76,62 @@ def train(documents: DataFrame) -> PairModel:
     if place.scheme not in ("", "file"):
         raise ValueError("the language model needs a shared folder that executors have mounted")
     os.makedirs(place.path)
-    parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(32, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def combined(rows: list[np.ndarray]) -> pd.DataFrame:
+        word = np.concatenate(rows)
+        context = np.concatenate([[EDGE], word[:-1]])  # each text ends with the edge
+        key, at, n = np.unique(_pair(context, word), return_index=True, return_counts=True)
+        return pd.DataFrame({"part": _part(key, parts), "context": context[at], "word": word[at], "n": n})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
         for batch in batches:
-            rows = [_tokens(h) for h in batch["hashes"]]
-            if rows:
-                word = np.concatenate(rows)
-                context = np.concatenate([[EDGE], word[:-1]])  # each text ends with the edge
-                _, at, n = np.unique(_pair(context, word), return_index=True, return_counts=True)
-                yield pd.DataFrame({"context": context[at], "word": word[at], "n": n})
-
-    pairs = (documents.select(word_hashes(lower_ascii(F.col("text"))).alias("hashes"))
-             .mapInPandas(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")))
-    path = f"{work_dir(spark, 'language-model-pairs')}"
-    pairs.write.parquet(path)
-    pairs = spark.read.schema(pairs.schema).parquet(path)
-
-    def with_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"key": _pair(b["context"].to_numpy(np.int64), b["word"].to_numpy(np.int64)), "n": b["n"]})
-
-    _save(pairs.mapInPandas(with_key, "key long, n long"), place.path, "pairs", parts)
-    after = pairs.groupBy(F.col("context").alias("key")).agg(
-        *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2)], F.count_if(F.col("n") > 2).alias("n3"))
-    before = pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("contexts"))
-    words = before.join(after, "key", "left").na.fill(0)
-    _save(words, place.path, "words", parts)
-
-    def spread(rows: DataFrame, column: str) -> dict[int, int]:
-        return {r[0]: r[1] for r in rows.where(F.col(column) < 5).groupBy(column).count().collect()}
-
-    total = before.agg(F.sum("n"), F.count("*"), F.sum("contexts"), *[
-        F.count_if(F.least("contexts", F.lit(3)) == k) for k in (1, 2, 3)]).first()
-    lower = _discounts(spread(before, "contexts"))
-    spare = sum(d * n for d, n in zip(lower, total[3:], strict=True)) / max(total[2] or 0, 1)
-    return PairModel(place.path, parts, total[0] or 0, total[1], total[2] or 0,
-                     _discounts(spread(pairs, "n")), lower, spare or 1.0)
+            for hashes in batch["hashes"]:
+                rows.append(_tokens(hashes))
+                size += len(rows[-1])
+                if size >= COMBINED:
+                    yield combined(rows)
+                    rows, size = [], 0
+        if rows:
+            yield combined(rows)
+
+    def store_pairs(group: pd.DataFrame) -> pd.DataFrame:
+        context, word = group["context"].to_numpy(np.int64), group["word"].to_numpy(np.int64)
+        keys, at, back = np.unique(_pair(context, word), return_index=True, return_inverse=True)
+        n = np.bincount(back, group["n"].to_numpy(float)).astype(np.int64)
+        _store(place.path, "pairs", int(group["part"].iloc[0]), keys, n)
+        used, where = np.unique(np.concatenate([context[at], word[at]]), return_inverse=True)
+        left, right = where[:len(at)], where[len(at):]
+        return pd.DataFrame({
+            "key": used, "n": np.bincount(right, n, len(used)).astype(np.int64),
+            "contexts": np.bincount(right, minlength=len(used)),
+            **{f"n{k}": np.bincount(left, n == k if k < 5 else n > 4, len(used)).astype(np.int64) for k in range(1, 6)}})
+
+    def store_words(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("key")
+        values = group[["n", "contexts", "n1", "n2"]].assign(n3=group["n3"] + group["n4"] + group["n5"])
+        _store(place.path, "words", int(group["part"].iloc[0]), group["key"].to_numpy(np.int64), values.to_numpy(np.int64))
+        return pd.DataFrame({"written": [len(group)]})
+
+    # Pairs cross the network once; each part then gives a few figures for every word in it.
+    figures = ["n", "contexts", "n1", "n2", "n3", "n4", "n5"]
+    words = (documents.select(word_hashes(lower_ascii(F.col("text"))).alias("hashes"))
+             .mapInPandas(count, "part int, context long, word long, n long")
+             .groupBy("part").applyInPandas(store_pairs, "key long, " + ", ".join(f"{c} long" for c in figures))
+             .groupBy("key").agg(*[F.sum(c).alias(c) for c in figures]))
+    words = staged(spark, words, "language-model-words")
+    part = F.shiftright((F.shiftright("key", 48) + 32768) * parts, 16).cast("int")
+    words.withColumn("part", part).groupBy("part").applyInPandas(store_words, "written long").agg(F.sum("written")).collect()
+
+    total = words.agg(*[F.sum(c) for c in figures], F.count("*"),
+                      *[F.count_if(F.col("contexts") == k) for k in range(1, 5)]).first()
+    tokens, pairs, *upper = (value or 0 for value in total[:6])
+    lower = dict(enumerate(total[8:], 1))
+    discounts = _discounts(lower)
+    often = total[7] - lower[1] - lower[2]
+    spare = (discounts[0] * lower[1] + discounts[1] * lower[2] + discounts[2] * often) / max(pairs, 1)
+    return PairModel(place.path, parts, tokens, total[7], pairs, _discounts(dict(enumerate(upper, 1))), discounts, spare or 1.0)
 
 
 class _Arrays:
@@ -131,12 +147,13 @@ class _Arrays:
     def get(self, wanted: np.ndarray) -> np.ndarray:
         """One row of counts for each key, zeros for unknown ones."""
         keys, back = np.unique(wanted, return_inverse=True)
-        out, part = np.zeros((len(keys), self.width)), keys % self.parts
+        out = np.zeros((len(keys), self.width))
+        edges = np.searchsorted(_part(keys, self.parts), np.arange(self.parts + 1))  # sorted keys: parts in order
         for k, (known, values) in self.files.items():
-            mine = np.flatnonzero(part == k)
+            mine = slice(edges[k], edges[k + 1])
             at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
             hit = known[at] == keys[mine]
-            out[mine[hit]] = values[at[hit]]
+            out[mine][hit] = values[at[hit]].reshape(-1, self.width)
         return out[back]
 
 
