@@ -9,7 +9,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import covered, double_windows, mix, small_batches, staged, windows, word_hashes, words
+from tessera.llm.text import (
+    covered,
+    double_windows,
+    mix,
+    small_batches,
+    stacked,
+    staged,
+    windows,
+    word_hashes,
+    words,
+)
 
 
 def _anchors(halves: np.ndarray, size: int) -> np.ndarray:
@@ -42,12 +52,13 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
             for key, hashes in zip(batch["_key"], batch["hashes"], strict=True):
                 halves = mix(windows(hashes, half))
                 found, count = np.unique(halves[np.unique(_anchors(halves, half))], return_counts=True)
-                out.append(pd.DataFrame({"h": found.view(np.int64), "_key": key, "n": count}))
+                out.append((found.view(np.int64), key, count))
             if out:
-                yield pd.concat(out)
+                yield stacked(["h", "_key", "n"], out)
 
-    hashed = rows.select("_key", "_at", word_hashes(F.col("text")).alias("hashes"))
-    anchors = hashed.select("_key", "hashes").mapInPandas(first_level, "h long, _key long, n long")
+    hashes = word_hashes(F.col("text")).alias("hashes")
+    anchors = staged(spark, rows.select("_key", hashes).mapInPandas(
+        first_level, "h long, _key long, n long"), "repeat-anchors")
     repeated = anchors.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select("h")
     survivors = anchors.select("h", "_key").join(repeated, "h").groupBy("_key").agg(F.collect_set("h").alias("halves"))
 
@@ -59,12 +70,13 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
                 halves = mix(plain)
                 starts = np.flatnonzero(np.isin(halves[_anchors(halves, half)], known.view(np.uint64)))
                 full = mix(double_windows(plain, half))[starts]
-                out.append(pd.DataFrame({"h": full.view(np.int64), "_key": key, "_at": at, "start": starts}))
+                out.append((full.view(np.int64), key, at, starts))
             if out:
-                yield pd.concat(out)
+                yield stacked(["h", "_key", "_at", "start"], out)
 
-    full = staged(spark, hashed.join(survivors, "_key").mapInPandas(
-        second_level, "h long, _key long, _at long, start int"), "repeats")
+    # The texts are moved rather than their hashes, which do not compress.
+    found = rows.select("_key", "_at", "text").join(survivors, "_key").select("_key", "_at", hashes, "halves")
+    full = staged(spark, found.mapInPandas(second_level, "h long, _key long, _at long, start int"), "repeats")
     first = full.groupBy("h").agg(F.min(F.struct("_at", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = full.join(first, "h").where("struct(_at, start) > first").groupBy("_key").agg(
         F.collect_set("start").alias("_starts"))

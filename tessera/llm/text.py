@@ -5,6 +5,7 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,14 @@ def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def stacked(names: list[str], rows: list[tuple]) -> pd.DataFrame:
+    """One frame from many documents' values: arrays are joined, single values repeat for each item of the first array."""
+    sizes = [len(row[0]) for row in rows]
+    return pd.DataFrame({
+        name: np.concatenate(column) if isinstance(column[0], np.ndarray) else np.repeat(np.array(column), sizes)
+        for name, column in zip(names, zip(*rows, strict=True), strict=True)})
+
+
 def small_batches(spark: SparkSession) -> None:
     """Bound the memory of Python workers: texts may be very long, so few rows go in one batch."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
