@@ -23,7 +23,6 @@ from tessera.llm.text import fold, labelled_sample
 from tessera.sources.tables import table_path
 
 TOXIC_SAMPLE = 12_000  # labelled rows that the toxicity model learns from, at most
-TRUSTED_SAMPLE = 20_000  # documents labelled good that stand for the trusted set, at most
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,8 +91,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def judged_documents(documents: DataFrame, source: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality rules over ``documents``; ``source`` holds the texts of the labelled ids."""
-    trusted = labelled_sample(source, labels.where("quality = 1"), "quality", TRUSTED_SAMPLE)
+    """Quality rules over ``documents``; every text of ``source`` labelled good is trusted."""
+    trusted = source.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
     ratios = quality_rules.log_ratios(quality_rules.bucket_counts(trusted), quality_rules.bucket_counts(documents))
     return quality_rules.judge(documents, ratios)
 

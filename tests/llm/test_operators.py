@@ -19,6 +19,7 @@ from tessera.llm import (
     language_model,
     quality_model,
     quality_rules,
+    queries,
     sharding,
     substrings,
     toxicity,
@@ -120,6 +121,12 @@ def test_rule_figures(spark):
     assert (rows[4].n_words, rows[4].word_chars, rows[4].n_symbols, rows[4].n_dup_lines) == (5, 7, 4, 1)
 
 
+def test_every_document_labelled_good_is_trusted(spark):
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    judged = queries.judged_documents(docs, docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert judged.agg(F.min("log_ratio")).first()[0] > 0  # a word that no trusted text holds is below zero
+
+
 def test_language_model_sums_to_one_and_prefers_known_text(spark):
     docs = frame(spark, [(1, "a b a b a b"), (2, "a b c"), (3, None), (3, None)])
     model = language_model.train(docs)
