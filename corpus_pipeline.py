@@ -28,10 +28,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that occurred earlier; documents without such a passage keep their exact text."""
+    """Cut passages that occurred earlier; all text around them stays exactly as it is."""
     cut = substrings.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn(
+    return cut.withColumn("text", F.col("cut_text")).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ from tessera.llm.text import (
     words,
 )
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+RESULTS = ["n_words", "n_removed", "kept_text", "cut_text"]
+
 
 def _anchors(halves: np.ndarray, size: int) -> np.ndarray:
     """For each full window, the place of the half-length window in it with the lowest hash."""
@@ -31,8 +35,10 @@ def _anchors(halves: np.ndarray, size: int) -> np.ndarray:
 
 
 def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
-    """Every row with ``n_words``, ``n_removed`` and ``kept_text`` (the kept words, joined by one space).
+    """Every row with ``n_words``, ``n_removed``, ``kept_text`` and ``cut_text``.
 
+    ``kept_text`` is the kept words joined by one space; ``cut_text`` is the text itself
+    without the removed passages, so that line breaks and indentation around them stay.
     A word goes if a window of ``size`` words (an even number) over it also starts
     earlier: in a document of smaller doc_id, or before it in the same one.  Windows are
     found level by level.  At half the length, each full window is stood for by one half
@@ -43,7 +49,7 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     """
     spark, half = documents.sparkSession, size // 2
     small_batches(spark)
-    rows = documents.drop("n_words", "n_removed", "kept_text", "_at", "_key", "_starts", "_same").withColumns({
+    rows = documents.drop(*RESULTS, "_at", "_key", "_starts", "_same").withColumns({
         "_at": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_key": F.xxhash64("doc_id", "text")})
 
     def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,12 +91,22 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
         for texts, starts in batches:
             out = []
             for text, at in zip(texts, starts, strict=True):
-                gone = covered(np.asarray(at, np.int64), size, len(text))
-                out.append((len(text), int(gone.sum()), " ".join(np.asarray(text, object)[~gone])))
-            yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
+                if at is None:
+                    out.append((0, None))
+                    continue
+                places = [word.span() for word in WORD.finditer(text)]
+                gone = covered(np.asarray(at, np.int64), size, len(places))
+                kept, end = [], 0
+                for first, after in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+                    kept.append(text[end:places[first][0]])
+                    end = places[after - 1][1]
+                out.append((int(gone.sum()), "".join(kept) + text[end:]))
+            yield pd.DataFrame(out, columns=["n_removed", "cut_text"])
 
-    result = F.pandas_udf(cut, "n_words long, n_removed long, kept_text string")
-    none = F.array().cast("array<int>")
+    result = F.pandas_udf(cut, "n_removed long, cut_text string")
+    repeats = F.col("_starts").isNotNull()
     return (rows.join(later, "_key", "left")
-            .withColumn("_same", result(words(F.col("text")), F.coalesce("_starts", none)))
-            .select(*documents.drop("n_words", "n_removed", "kept_text").columns, "_same.*"))
+            .withColumn("_same", result(F.when(repeats, F.col("text")), F.col("_starts")))
+            .withColumn("cut_text", F.when(repeats, F.col("_same.cut_text")).otherwise(F.col("text")))
+            .select(*documents.drop(*RESULTS).columns, F.size(words(F.col("text"))).cast("long").alias("n_words"),
+                    "_same.n_removed", F.array_join(words(F.col("cut_text")), " ").alias("kept_text"), "cut_text"))

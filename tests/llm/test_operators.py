@@ -11,6 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (
     bpe,
     chat,
@@ -88,6 +89,15 @@ def test_repeats_match_brute_force(spark, texts):
         assert (row.n_words, row.n_removed, row.kept_text) == expected[key]
 
 
+def test_text_around_a_repeat_keeps_its_layout(spark):
+    licence = " ".join(f"term{k}" for k in range(20))
+    code = "# {}\n\ndef f(x):\n    if x:\n        return  1\n"
+    docs = spark.createDataFrame([(1, licence, 0), (2, code.format(licence), 0)], "doc_id long, text string, n_chars long")
+    rows = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert rows[1].text == licence
+    assert rows[2].text == code.format("") and rows[2].n_chars == len(code.format(""))
+
+
 def test_token_ids_equal_the_tokenizers_library(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
