@@ -119,6 +119,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_and_number_heavy_items(spark):
+    items = ["Compute 12 + 7 * 3 - 4 / 2", "What is the capital city of France", "Name two primes"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = frame(spark, [(1, f"Task: {items[0]} now"), (2, f"Question: {items[1]}?"), (3, "so name two primes, please"),
+                         (4, "Question: What is the capital city of Peru?"), (5, "Compute 13 + 7 * 3 - 4 / 2"),
+                         (6, "What is the capital?  Name two.")])
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1), (2, 1, 1), (3, 2, 1), (4, 1, 1)]
+
+
 def test_rule_figures(spark):
     good = " ".join(f"word{k}" for k in range(60))
     docs = frame(spark, [(1, good), (2, "a b c " * 30), (3, None), (4, "x #*\n\nx #*\n \ny")])
