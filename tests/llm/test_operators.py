@@ -188,3 +188,16 @@ def test_chat_windows_round_trip(spark):
         own = sorted((t, r or "", x or "") for c, t, r, x in turns if c == row.conv_id)
         assert row.turns == [f"{r}\n{x}" for _, r, x in own]
         assert row.loss_text == "".join(x for _, r, x in own if r == "assistant")
+
+
+def test_chat_windows_keep_the_budget(spark):
+    draw = random.Random(9)
+    sizes = {1: [10, 1000, 1900], 2: [300, *(draw.choice([5, 90, 700, 1500]) for _ in range(200))], 3: [1500, 40, 600, 900, 2048]}
+    turns = [(c, k, "system" if k == 0 and c > 1 else "assistant", "x" * (4 * n - 16))
+             for c, talk in sizes.items() for k, n in enumerate(talk)]  # made-up turns of n tokens each
+    formatted = chat.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    for conv_id, windows in formatted.collect():
+        held = [[(len(part.split("\n", 1)[1]) + 16) // 4 for part in w.text.split("<|im_end|>\n")[:-1]] for w in windows]
+        assert all(sum(window) <= 2048 for window in held)
+        assert [n for window, w in zip(held, windows, strict=True) for n in window[w.repeated:]] == sizes[conv_id]
+        assert conv_id != 2 or all(window[0] == 300 for window in held if sum(window) + 300 <= 2048)
