@@ -176,6 +176,19 @@ def test_classifiers_on_separable_rows(spark):
     assert all((got[k] >= 0.3) == (k % 4 == 0) for k in range(200)) and 0 <= got[900] <= 1
 
 
+def test_toxicity_of_a_pair_of_harmless_terms(spark):
+    draw = random.Random(4)
+    kinds = ["left right"] * 60 + ["left"] * 540 + ["right"] * 540 + ["vile"] * 240 + [""] * 1620  # a tenth is toxic
+    rows = [(k, " ".join(draw.choices([f"w{j}" for j in range(90)], k=12)) + " " + kind) for k, kind in enumerate(kinds)]
+    label = F.expr("CAST(text LIKE '%left right' OR text LIKE '%vile' AS int)").alias("label")
+    docs = frame(spark, rows)
+    model = toxicity.fit(docs.select(toxicity.terms(F.col("text")).alias("terms"), label))
+    tests = frame(spark, [(1, "left right"), (2, "left"), (3, "right"), (4, "vile"), (5, "w1 w2")])
+    terms = tests.select("doc_id", toxicity.terms(F.col("text")).alias("terms"))
+    scores = {r.doc_id: r.score for r in toxicity.score(terms, model).collect()}
+    assert [scores[k] >= 0.3 for k in range(1, 6)] == [True, False, False, True, False], scores
+
+
 def test_chat_windows_round_trip(spark):
     turns = [(1, 0, "system", "be kind")] + [(1, k, ("user", "assistant")[k % 2 == 0], f"t{k} &lt;| <| " * k)
                                              for k in range(1, 40)]
