@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
     bpe,
+    byte_ranks,
     chat,
     decontamination,
+    filter_audit,
     jaccard,
     language_model,
     quality_model,
@@ -18,10 +21,12 @@ from tessera.llm import (
     sharding,
     substrings,
     toxicity,
+    turn_repair,
 )
 from tessera.llm.text import fold, labelled_sample
 from tessera.sources.tables import table_path
 
+EMPTY_SHA256 = sha256(b"").hexdigest()
 TOXIC_SAMPLE = 12_000  # labelled rows that the toxicity model learns from, at most
 
 
@@ -111,3 +116,30 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t, F.lit("\n"))), ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
         F.col("chars").cast("long").alias("formatted_chars"))
+
+
+def repair_digests(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, edits and a digest of the repaired turns for each of ``ids``, also those without rows."""
+    found, turns = turn_repair.repair(conversations)
+    ordered = F.array_sort(F.collect_list(F.struct("block", "line", "role", "text")))
+    digests = turns.groupBy("conv_id").agg(F.sha2(F.array_join(F.transform(
+        ordered, lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"])), "\n"), 256).alias("repaired_sha256"))
+    out = ids.select("conv_id").distinct()
+    for part in (found, digests):
+        part = part.withColumnRenamed("conv_id", "key")
+        out = out.join(part, F.col("conv_id").eqNullSafe(F.col("key")), "left").drop("key")
+    return out.fillna(0).fillna("", ["audit"]).fillna(EMPTY_SHA256, ["repaired_sha256"])
+
+
+def filter_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source, at every step of every order."""
+    return filter_audit.audit(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"))
+
+
+def ranked_token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids by a rank file, and of the bytes decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_ranks.decode(byte_ranks.encode(read(spark, source_dir, "documents").select("doc_id", "text"), path), path)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
