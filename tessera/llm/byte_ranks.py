@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -27,12 +27,16 @@ class RankCodec:
     """Encodes and decodes single texts by the ranks in the content of a rank file."""
 
     def __init__(self, ranks: bytes, chunk: int = CHUNK):
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+        self.table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.texts = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=self.table, special_tokens={})
         self.chunk = chunk
         self.long_space, self.boundary = regex.compile(r"\s{%d,}" % max(2, chunk)), regex.compile(r"\S(?=\s)")
 
+    @cached_property
+    def spaces(self) -> tiktoken.Encoding:
+        """Takes any run of white space as one match, without backtracking."""
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self.table, special_tokens={})
+
     def parts(self, text: str) -> Iterator[tuple[tiktoken.Encoding, str]]:
         """The text in pieces that can be encoded one by one.
 
@@ -86,11 +90,13 @@ def encode(documents: DataFrame, rank_file: str) -> DataFrame:
     """
     ranks = _shared(documents, rank_file)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(codec(ranks.value).encode)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # one text at a time is turned into a Python string
+            found = [codec(ranks.value).encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
-    return documents.withColumn("ids", F.pandas_udf(run, "array<int>")(F.coalesce("text", F.lit(""))))
+    return documents.withColumn("ids", F.arrow_udf(run, "array<int>")(F.coalesce("text", F.lit(""))))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -101,8 +107,8 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """
     ranks = _shared(encoded, rank_file)
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield ids.map(codec(ranks.value).decode)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            yield pa.array((codec(ranks.value).decode(ids.values.to_numpy()) for ids in rows), pa.binary(), size=len(rows))
 
-    return encoded.withColumn("decoded", F.pandas_udf(run, "binary")(F.coalesce("ids", F.array().cast("array<int>"))))
+    return encoded.withColumn("decoded", F.arrow_udf(run, "binary")(F.coalesce("ids", F.array().cast("array<int>"))))
