@@ -1,13 +1,10 @@
 """Distribution statistics: exact quantiles, box statistics, histograms, densities.
 
-Exact quantiles are computed without buffering a group in one task: the
-values are range-partitioned on ``(group, value, row id)``, so a group
-holding a third of all rows, even a single repeated value, is spread over
-many tasks, and each row's global rank is
-its position inside its partition plus the counts of earlier partitions.
-Only the few rows whose rank a quantile needs are kept.  Linear
-interpolation follows ``position = p * (n - 1)`` like NumPy's default and
-DuckDB's ``quantile_cont``.
+Exact quantiles are found from counts per value.  The counts of coarse blocks of
+values tell which blocks hold the needed ranks, and only the values of those blocks
+are put in order.  So no task sorts a group as a whole, and a value repeated in a third
+of all rows is a single count.  Linear interpolation follows ``position = p * (n - 1)``
+like NumPy's default and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
@@ -18,9 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
+
 _V = "__value"
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys treating NULL as a value; keeps one copy of each key column."""
     if not keys:
@@ -53,39 +57,12 @@ def _values(df: DataFrame, value: str | Column, by: Sequence[str], extra: Sequen
     return out.where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
 
 
-def _ranked_with_sizes(df: DataFrame, value: str | Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(ranked rows, group sizes): ``*by, __value, rank`` and ``*by, n``."""
-    by = list(by)
-    # A per-row id as the last range key makes keys unique, so a value
-    # repeated in a third of the rows is still split over many tasks.
-    base = _values(df, value, by).withColumn("__tie", F.monotonically_increasing_id())
-    ordered = (base.repartitionByRange(*[F.col(k) for k in by], F.col(_V), F.col("__tie"))
-               .sortWithinPartitions(*by, _V, "__tie").drop("__tie"))
-    tagged = ordered.select(
-        "*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
-    tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    parts = tagged.groupBy("__pid", *by).agg(
-        F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    w_before = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        "__pid", *by, "__first",
-        F.coalesce(F.sum("__cnt").over(w_before), F.lit(0)).alias("__offset"))
-    sizes = parts.groupBy(*by).agg(F.sum("__cnt").alias("n"))
-    joined = _join_on_keys(tagged, offsets, ["__pid", *by])
-    ranked = joined.select(*by, _V, (F.col("__offset") + F.col("__local") - F.col("__first")).alias("rank"))
-    return ranked, sizes
-
-
-def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
-    """Non-NULL values with their 0-based rank inside their group, and the group size.
-
-    Columns: ``*by, __value, rank, n``.  The sort is a range-partitioned
-    shuffle, so a hot group spreads over many tasks; the per-partition
-    counts that turn local positions into global ranks form a table of
-    (partitions x groups) rows.
+def value_block(value: Column) -> Column:
+    """Coarse position of a number on a logarithmic scale; it never falls while the number rises.
+
+    Numbers of one block are within about 0.02% of each other.
     """
-    ranked, sizes = _ranked_with_sizes(df, value, by)
-    return _join_on_keys(ranked, sizes, list(by))
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * F.lit(4096.0))).cast("long")
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
@@ -93,32 +70,33 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: Sequence[float],
     """Exact linearly interpolated quantiles per group.
 
     Returns ``*by, p, value, n``; a group with no non-NULL value is absent.
-    Only the rows at the needed ranks leave the ranked sort.
     """
     by = list(by)
-    ranked, sizes = _ranked_with_sizes(df, value, by)
-    probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (sizes.select(*by, "n", F.explode(probs_col).alias("p"))
-               .withColumn("__h", F.col("p") * (F.col("n") - F.lit(1)).cast("double"))
-               .withColumn("__frac", F.col("__h") - F.floor("__h").cast("double")))
-    ends = targets.select(*by, "p", "n", "__frac", F.inline(F.array(
-        F.struct(F.lit("lo").alias("__role"), F.floor("__h").cast("long").alias("rank")),
-        F.struct(F.lit("hi").alias("__role"), F.ceil("__h").cast("long").alias("rank")))))
-    hits = _join_on_keys(ends, ranked, [*by, "rank"])
-    out = hits.groupBy(*by, "p", "n", "__frac").agg(
-        F.max(F.when(F.col("__role") == "lo", F.col(_V))).alias("__vlo"),
-        F.max(F.when(F.col("__role") == "hi", F.col(_V))).alias("__vhi"))
-    q = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("__frac")
-    return out.select(*by, "p", q.alias("value"), "n")
-
-
-def _semi_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left_semi")
+    counts = _values(df, value, by).groupBy(*by, _V).agg(F.count(F.lit(1)).alias("__n"))
+    counts = counts.withColumn("__block", value_block(F.col(_V)))
+    group = Window.partitionBy(*by)
+    blocks = counts.groupBy(*by, "__block").agg(F.sum("__n").alias("__n")).select(
+        *by, "__block", "__n", F.sum("__n").over(group).alias("n"),
+        (F.sum("__n").over(group.orderBy("__block")) - F.col("__n")).alias("__before"))
+
+    def need(p: float, end: str) -> Column:
+        at = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
+        return F.struct(F.lit(float(p)).alias("p"), F.lit(end).alias("end"), (at - F.floor(at).cast("double")).alias("frac"),
+                        (F.floor(at) if end == "lo" else F.ceil(at)).cast("long").alias("rank"))
+
+    def held(needs: Column) -> Column:
+        """The needs whose rank lies among the ``__n`` values after the first ``__before``."""
+        return F.filter(needs, lambda need: (need["rank"] >= F.col("__before")) & (
+            need["rank"] < F.col("__before") + F.col("__n")))
+
+    needs = F.array(*[need(p, end) for p in probs for end in ("lo", "hi")])
+    wanted = blocks.select(*by, "__block", "n", "__before", held(needs).alias("__needs")).where(F.size("__needs") > 0)
+    inside = _join_on_keys(counts, wanted, [*by, "__block"])
+    earlier = F.sum("__n").over(Window.partitionBy(*by, "__block").orderBy(_V)) - F.col("__n")
+    hits = inside.withColumn("__before", F.col("__before") + earlier).select(*by, "n", _V, F.inline(held(F.col("__needs"))))
+    ends = hits.groupBy(*by, "p", "n", "frac").agg(
+        F.max(F.when(F.col("end") == "lo", F.col(_V))).alias("__lo"), F.max(F.when(F.col("end") == "hi", F.col(_V))).alias("__hi"))
+    return ends.select(*by, "p", (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("frac")).alias("value"), "n")
 
 
 def quantile_wide(df: DataFrame, value: str | Column, probs: dict[str, float],
@@ -145,16 +123,16 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         *by, "q1", "median", "q3",
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("__lf"),
         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("__uf"))
-    values = _values(df, value, by)
-    joined = _join_on_keys(values, fences, by)
+    counts = _values(df, value, by).groupBy(*by, _V).agg(F.count(F.lit(1)).alias("__n"))
+    joined = _join_on_keys(counts, fences, by)
     v = F.col(_V)
-    agg = joined.groupBy(*by).agg(
-        F.count(v).alias("n"), F.min(v).alias("minimum"), F.first("q1").alias("q1"),
+    outside = (v < F.col("__lf")) | (v > F.col("__uf"))
+    return joined.groupBy(*by).agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("n"), F.min(v).alias("minimum"), F.first("q1").alias("q1"),
         F.first("median").alias("median"), F.first("q3").alias("q3"), F.max(v).alias("maximum"),
         F.min(F.when(v >= F.col("__lf"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__uf"), v)).alias("upper_whisker"),
-        F.count_if((v < F.col("__lf")) | (v > F.col("__uf"))).alias("outliers"))
-    return agg
+        F.coalesce(F.sum(F.when(outside, F.col("__n")).otherwise(0)), F.lit(0)).alias("outliers"))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = ()) -> DataFrame:
@@ -245,10 +223,11 @@ def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), grid: int =
     """Gaussian kernel density per group on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, sample standard deviation);
-    the grid runs from ``min - 3h`` to ``max + 3h``.  Values are first
-    counted per distinct value, so the work is (distinct values x grid
-    points), independent of the row count.  Groups with fewer than 2 values
-    or zero spread are absent.  Columns: ``*by, point, x, density``.
+    the grid runs from ``min - 3h`` to ``max + 3h``.  Values are first gathered in
+    cells of a fiftieth of the bandwidth, each standing for its mean, and a cell adds
+    only to grid points within eight bandwidths.  The density is within 0.01% of the
+    exact one, and exact where a cell holds one distinct value.  Groups with fewer than
+    2 values or zero spread are absent.  Columns: ``*by, point, x, density``.
     """
     by = list(by)
     values = _values(df, value, by)
@@ -256,33 +235,39 @@ def gaussian_kde(df: DataFrame, value: str, by: Sequence[str] = (), grid: int =
         F.count(_V).alias("__n"), F.stddev_samp(_V).alias("__s"),
         F.min(_V).alias("__min"), F.max(_V).alias("__max"))
     st = st.where((F.col("__n") >= 2) & (F.col("__s") > 0))
-    st = st.withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
-    start = F.col("__min") - F.lit(3.0) * F.col("__h")
-    stop = F.col("__max") + F.lit(3.0) * F.col("__h")
-    pts = st.select(*by, "__n", "__h", F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"),
-                    start.alias("__a"), stop.alias("__b"))
-    step = F.try_divide(F.col("__b") - F.col("__a"), F.lit(float(max(grid - 1, 1))))
-    pts = pts.withColumn("x", F.col("__a") + (F.col("point") - 1).cast("double") * step)
-    distinct = values.groupBy(*by, _V).agg(F.count(F.lit(1)).alias("__w"))
-    pairs = _join_on_keys(pts, distinct, by)
-    z = F.try_divide(F.col("x") - F.col(_V), F.col("__h"))
-    kern = F.col("__w") * F.exp(-(z * z) / F.lit(2.0))
-    dens = pairs.groupBy(*by, "point", "x", "__n", "__h").agg(F.sum(kern).alias("__k"))
+    h = F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))
+    st = st.select(*by, "__n", "__min", h.alias("__h"), (F.col("__min") - F.lit(3.0) * h).alias("__a"), (
+        (F.col("__max") - F.col("__min") + F.lit(6.0) * h) / F.lit(float(max(grid - 1, 1)))).alias("__step"))
+    cell = F.floor((F.col(_V) - F.col("__min")) / (F.col("__h") / F.lit(50.0)))
+    cells = _join_on_keys(values, st, by).groupBy(*by, "__n", "__h", "__a", "__step", cell.alias("__cell")).agg(
+        F.count(F.lit(1)).alias("__w"), F.avg(_V).alias(_V))
+
+    def point(v: Column) -> Column:
+        return (v - F.col("__a")) / F.col("__step") + F.lit(1.0)
+
+    reach = F.lit(8.0) * F.col("__h")
+    first = F.greatest(F.ceil(point(F.col(_V) - reach)), F.lit(1)).cast("int")
+    last = F.least(F.floor(point(F.col(_V) + reach)), F.lit(grid)).cast("int")
+    x = F.col("__a") + (F.col("point") - 1).cast("double") * F.col("__step")
+    z = (x - F.col(_V)) / F.col("__h")
+    sums = cells.select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("point")).groupBy(
+        *by, "point").agg(F.sum(F.col("__w") * F.exp(-(z * z) / F.lit(2.0))).alias("__k"))
+    points = st.select("*", F.explode(F.sequence(F.lit(1), F.lit(grid))).alias("point"))
     norm = F.col("__n").cast("double") * F.col("__h") * F.lit(math.sqrt(2.0 * math.pi))
-    return dens.select(*by, "point", "x", F.try_divide(F.col("__k"), norm).alias("density"))
+    return _join_on_keys(points, sums, [*by, "point"], "left").select(
+        *by, "point", x.alias("x"), (F.coalesce("__k", F.lit(0.0)) / norm).alias("density"))
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: non-NULL count, mean, exact median and sample standard deviation.
 
     Columns: ``column_name, non_null, mean, median, stddev``.  One scan
-    computes the moments of all columns; the medians share one ranked sort
-    over the unpivoted values.
+    computes the moments of all columns, another one all medians.
     """
     if not cols:
         raise ValueError("no numeric columns")
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias(_V)) for c in cols
+        F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias(_V)) for c in cols
     ])).alias("__kv")).select("__kv.*")
     moments = long.groupBy("column_name").agg(
         F.count(_V).alias("non_null"), F.avg(_V).alias("mean"), F.stddev_samp(_V).alias("stddev"))
@@ -293,19 +278,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def with_global_position(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Add a 1-based position of each row in the global order of ``order`` (ties kept in scan order).
 
-    A range-partitioned sort spreads the ordering over many tasks; the
-    offsets of the partitions come from a table with one row per partition,
-    so no single task ever sees all rows.
+    The rows are sorted in range partitions and stored once in the shared folder.
+    Their positions come from the stored row ids and the sizes of the stored partitions, so
+    both belong to the same run of the sort, whatever Spark recomputes later.
     """
     order = list(order)
-    base = df.withColumn("__tie", F.monotonically_increasing_id())
-    ordered = base.repartitionByRange(*order, "__tie").sortWithinPartitions(*order, "__tie").drop("__tie")
-    tagged = ordered.select("*", F.spark_partition_id().alias("__pid"),
-                            F.monotonically_increasing_id().alias("__mid"))
-    tagged = tagged.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
-    parts = tagged.groupBy("__pid").agg(F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("__pid", "__first", F.coalesce(F.sum("__cnt").over(w), F.lit(0)).alias("__offset"))
-    out = tagged.join(parts, "__pid")
-    pos = F.col("__offset") + F.col("__local") - F.col("__first") + F.lit(1)
-    return out.withColumn(name, pos.cast("long")).drop("__pid", "__mid", "__local", "__first", "__offset")
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "positions")
+    ordered = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(
+        *order, "__tie").sortWithinPartitions(*order, "__tie").drop("__tie")
+    numbered = ordered.withColumn("__row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path).withColumn("__part", F.shiftrightunsigned("__row", 33))
+    sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("__part", before.alias("__offset"))
+    position = F.col("__offset") + F.col("__row") - F.shiftleft("__part", 33) + 1
+    return stored.join(F.broadcast(offsets), "__part").withColumn(name, position).select(*df.columns, name)

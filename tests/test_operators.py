@@ -172,17 +172,38 @@ def test_global_position_is_exact(spark):
     assert got == expected
 
 
-def test_repeated_value_is_split_across_range_partitions(spark):
-    from tessera.operators.stats import _ranked_with_sizes
-
+def test_quantiles_without_exchange_reuse_and_with_a_repeated_value(spark):
     # a third of the rows share one value, as zero balances do
-    df = spark.range(30000).select(F.lit("g").alias("g"),
-                                   F.when(F.col("id") % 3 == 0, F.lit(0.0)).otherwise(F.col("id") * 1.0).alias("v"))
-    ranked, sizes = _ranked_with_sizes(df, "v", ["g"])
-    per_part = ranked.groupBy(F.spark_partition_id()).count().collect()
-    assert max(r[1] for r in per_part) < 0.3 * 30000 or len(per_part) == 1
-    assert sorted(r["rank"] for r in ranked.collect()) == list(range(30000))
-    assert sizes.first()["n"] == 30000
+    df = spark.range(30000).select(F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.sqrt("id") - 50).alias("v"))
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, setting in settings.items():
+        spark.conf.set(key, setting)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {r.p: r.value for r in exact_quantiles(df.repartition(7), "v", probs).collect()}
+    for key in settings:
+        spark.conf.unset(key)
+    vals = np.array([0.0 if k % 3 == 0 else k ** 0.5 - 50 for k in range(30000)])
+    assert all(abs(got[p] - np.quantile(vals, p)) < 1e-9 for p in probs)
+
+
+def test_positions_cover_every_row_of_a_stored_table(spark, tmp_path):
+    spark.range(0, 300000, 1, 6).selectExpr("hash(id) % 1000 AS x", "id").write.parquet(str(tmp_path / "rows"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    placed = with_global_position(spark.read.parquet(str(tmp_path / "rows")), ["x"])
+    found = placed.agg(F.count("*"), F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    falls = placed.groupBy("x").agg(F.min("position").alias("a"), F.max("position").alias("b"), F.count("*").alias("n"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tuple(found) == (300000, 300000, 1, 300000)
+    assert falls.where("b - a + 1 != n").count() == 0
+
+
+def test_density_of_many_distinct_values(spark):
+    df = spark.range(20000).select((F.randn(3) * 1000 + F.col("id") % 2 * 5000).alias("v"))
+    vals = np.array([r[0] for r in df.collect()])
+    width = vals.std(ddof=1) * len(vals) ** -0.2
+    for r in gaussian_kde(df, "v", grid=40).collect():
+        exact = np.exp(-((r.x - vals) / width) ** 2 / 2).sum() / (len(vals) * width * (2 * np.pi) ** 0.5)
+        assert abs(r.density - exact) <= 0.001 * exact + 1e-15
 
 
 def test_distinct_values_numbered_in_order_without_nulls(spark):
