@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import work_dir
+from tessera.session import stored
 
 _V = "__value"
 
@@ -283,14 +283,12 @@ def with_global_position(df: DataFrame, order: Sequence[str], name: str = "posit
     both belong to the same run of the sort, whatever Spark recomputes later.
     """
     order = list(order)
-    spark, path = df.sparkSession, work_dir(df.sparkSession, "positions")
     ordered = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(
         *order, "__tie").sortWithinPartitions(*order, "__tie").drop("__tie")
-    numbered = ordered.withColumn("__row", F.monotonically_increasing_id())
-    numbered.write.parquet(path)
-    stored = spark.read.schema(numbered.schema).parquet(path).withColumn("__part", F.shiftrightunsigned("__row", 33))
-    sizes = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    kept = stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "positions")
+    kept = kept.withColumn("__part", F.shiftrightunsigned("__row", 33))
+    sizes = kept.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = sizes.select("__part", before.alias("__offset"))
     position = F.col("__offset") + F.col("__row") - F.shiftleft("__part", 33) + 1
-    return stored.join(F.broadcast(offsets), "__part").withColumn(name, position).select(*df.columns, name)
+    return kept.join(F.broadcast(offsets), "__part").withColumn(name, position).select(*df.columns, name)

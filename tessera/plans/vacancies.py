@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (
-    any_present, contains_any, doubled_midpoint, exact_mean_rounded, floor_div, tab_count)
-from tessera.operators.stats import with_global_position
+    any_present, contains_any, doubled_midpoint, exact_mean_rounded, floor_div, range_midpoint, tab_count)
+from tessera.operators.hierarchy import roll_up
+from tessera.operators.stats import exact_quantiles
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -308,6 +309,43 @@ def vacancy_salary_quantiles_approx(spark: SparkSession, source_dir: str,
         "experience", F.inline(F.arrays_zip(qs.alias("p"), F.col("vals").alias("value"))), "n")
 
 
+# ------------------------------------------------------- skills and areas
+
+def skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listed skill: vacancies that ask for it, their share and the exact median salary offered.
+
+    Skills are compared in lower case without outer spaces; a skill repeated in one vacancy counts
+    once.  The share is of all vacancies that list any skill.
+    """
+    parts = F.transform(F.split("key_skills", "\t"), lambda part: F.trim(F.lower(part)))
+    skills = F.array_distinct(F.array_remove(parts, ""))
+    listing = load(spark, source_dir).vacancies.select(
+        skills.alias("skills"), range_midpoint("salary_from", "salary_to").alias("salary")).where(F.size("skills") > 0)
+    asked = listing.select(F.explode("skills").alias("skill"), "salary")
+    counts = asked.groupBy("skill").agg(F.count(F.lit(1)).alias("vacancies"), F.count("salary").alias("with_salary"))
+    medians = exact_quantiles(asked, "salary", [0.5], ["skill"]).select("skill", F.col("value").alias("median_salary"))
+    total = listing.agg(F.count(F.lit(1))).scalar()
+    return counts.join(medians, "skill", "left").select(
+        "skill", "vacancies", (F.col("vacancies") / total).alias("share"), "with_salary", "median_salary")
+
+
+def area_vacancy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vacancies and mean salary of every country, region and town, all areas below included.
+
+    Vacancies are counted per area first; salaries are added up as whole numbers (twice the
+    midpoint), so the mean does not depend on the order of the sums.
+    """
+    jm = load(spark, source_dir)
+    own = jm.vacancies.where(F.col("area_id").isNotNull()).groupBy(F.col("area_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("vacancies"), F.count_if(any_present("salary_from", "salary_to")).alias("with_salary"),
+        F.sum(doubled_midpoint("salary_from", "salary_to")).alias("doubled"))
+    figures = ["vacancies", "with_salary", "doubled"]
+    nodes = jm.areas.select("id", F.col("parent_id").alias("parent")).join(own, "id", "left").fillna(0, figures)
+    mean = F.try_divide(F.col("doubled").cast("double"), F.lit(2.0) * F.col("with_salary"))
+    return jm.areas.select("id", "name").join(roll_up(nodes, figures), "id").select(
+        F.col("id").alias("area_id"), "name", "vacancies", "with_salary", mean.alias("avg_salary"))
+
+
 # ----------------------------------------------------------------- snapshot
 
 def _check_rows(name: str, df: DataFrame, keys: Sequence[str],
@@ -398,9 +436,8 @@ def job_market_answers(spark: SparkSession, source_dir: str) -> DataFrame:
     for number, (name, fn) in enumerate(questions, start=1):
         res = fn(spark, source_dir)
         cols = res.columns
-        # Answers such as the list of data vacancies grow with the table, so
-        # positions come from a range-partitioned sort, not a one-task window.
-        numbered = with_global_position(res, cols, "__position")
+        # Every answer is one figure or a short list, so one task can number its rows.
+        numbered = res.withColumn("__position", F.row_number().over(Window.orderBy(*cols)))
         part = numbered.select(
             F.lit(number).alias("number"), F.lit(name).alias("question"),
             F.col("__position").cast("int").alias("position"),
@@ -544,3 +581,24 @@ WITH checks AS (
 SELECT table_name, c."check", CAST(c.value AS BIGINT) AS value
 FROM checks, LATERAL (VALUES ('rows', rows), ('null_keys', null_keys),
                              ('repeated_keys', repeated_keys), ('dangling_refs', dangling_refs)) c("check", value)"""
+
+
+SKILL_DEMAND_SQL = """
+WITH parts AS (
+  SELECT id, trim(lower(unnest(string_split(key_skills, chr(9))))) AS skill,
+         coalesce((salary_from + salary_to) / 2.0, salary_from, salary_to)::DOUBLE AS salary
+  FROM vacancies),
+asked AS (SELECT DISTINCT * FROM parts WHERE skill <> '')
+SELECT skill, count(*) AS vacancies, count(*) / (SELECT count(DISTINCT id) FROM asked) AS share,
+       count(salary) AS with_salary, quantile_cont(salary, 0.5) AS median_salary
+FROM asked GROUP BY skill"""
+
+AREA_VACANCY_ROLLUP_SQL = """
+WITH RECURSIVE covers(low, area) AS (
+  SELECT id, id FROM areas
+  UNION
+  SELECT low, parent_id FROM covers JOIN areas ON area = id WHERE parent_id IN (SELECT id FROM areas)),
+salaries AS (SELECT area_id, coalesce((salary_from + salary_to) / 2.0, salary_from, salary_to)::DOUBLE AS salary FROM vacancies)
+SELECT a.id AS area_id, a.name, count(v.area_id) AS vacancies, count(v.salary) AS with_salary, avg(v.salary) AS avg_salary
+FROM areas a JOIN covers c ON c.area = a.id LEFT JOIN salaries v ON v.area_id = c.low
+GROUP BY a.id, a.name"""

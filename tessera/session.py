@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -69,3 +69,13 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back, so that nothing computes it again.
+
+    Unlike a cached table it survives the loss of executors, and the planner knows its size.
+    """
+    path = work_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
