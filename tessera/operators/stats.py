@@ -15,16 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import column
 from tessera.session import stored
 
 _V = "__value"
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on group keys treating NULL as a value; keeps one copy of each key column."""
     if not keys:

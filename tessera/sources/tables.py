@@ -1,8 +1,8 @@
 """Declared schemas of the project tables and a reader that applies them.
 
 Every table is read with its schema declared up front, never inferred, so a
-changed upstream type fails loudly at the scan instead of silently changing
-results.  Tables live as ``<source_dir>/<name>.parquet``.
+changed upstream type fails at the scan instead of silently changing results.
+A column that a file lacks reads as NULL.  Tables live as ``<source_dir>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "weather_payloads": _schema(
         ("payload_id", _L), ("city", _S), ("latitude", _D), ("longitude", _D), ("kind", _S),
         ("fetched_at", _TS), ("status", _I), ("body", _S)),
+    "weather_days": _schema(
+        ("row_id", _L), ("city", _S), ("date", _DT), ("avg_temp", _D), ("total_precip", _D), ("avg_wind", _D),
+        ("is_rainy", _I), ("comfort_index", _D)),
     "bank_customers": _schema(
         ("RowNumber", _L), ("CustomerId", _L), ("Surname", _S), ("CreditScore", _I),
         ("Geography", _S), ("Gender", _S), ("Age", _I), ("Tenure", _I), ("Balance", _D),
@@ -39,6 +42,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("L4_SRC_PORT", _I), ("IPV4_DST_ADDR", _S), ("L4_DST_PORT", _I), ("PROTOCOL", _I),
         ("L7_PROTO", _D), ("IN_BYTES", _L), ("OUT_BYTES", _L), ("IN_PKTS", _L), ("OUT_PKTS", _L),
         ("TCP_FLAGS", _I), ("FLOW_DURATION_MILLISECONDS", _L), ("Label", _I), ("Attack", _S)),
+    "perimeter_flows": _schema(
+        ("FLOW_ID", _L), ("FLOW_START", _TS), ("RECEIVED_AT", _TS), ("IPV4_SRC_ADDR", _S), ("L4_SRC_PORT", _I),
+        ("IPV4_DST_ADDR", _S), ("L4_DST_PORT", _I), ("PROTOCOL", _I), ("IN_BYTES", _L), ("IN_PKTS", _L),
+        ("FLOW_DURATION_MILLISECONDS", _L)),
     "loan_requests": _schema(
         ("loan_id", _L), ("requested_at", _TS), ("amount", _D), ("rate", _D), ("term", _I),
         ("payment_type", _S), ("first_date", _DT)),
@@ -48,6 +55,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ticket_sales": _schema(
         ("ticket_id", _L), ("sold_at", _TS), ("origin", _S), ("destination", _S),
         ("travel_class", _S), ("channel", _S), ("amount", T.DecimalType(18, 2))),
+    "csv_uploads": _schema(("upload_id", _L), ("uploaded_at", _TS), ("file_name", _S), ("content", T.BinaryType())),
 }
 
 
