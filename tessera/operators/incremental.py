@@ -1,19 +1,28 @@
-"""Keyed deduplication and idempotent merges into a month-partitioned Parquet table.
+"""Keyed deduplication and idempotent merges into a partitioned Parquet table.
 
-Plain Parquet has no MERGE.  The merge here is "keep first": rows whose key
-is already in the table are dropped and the rest are appended.  Only the
-partitions of months present in the batch are read for the key check and
-written to, and replaying a batch adds nothing, so a job that dies and is
-rerun converges to the same table.
+Plain Parquet has no MERGE.  ``merge_new_keys`` keeps the first row of a key: it appends
+the rows whose key is new.  ``merge_latest`` and ``replace_rows`` change stored rows by
+rewriting partitions.  Both ways touch only the partitions present in the batch, and
+replaying a batch changes nothing, so a job that dies and is rerun converges to the same table.
+
+A rewritten partition is first written whole beside the table and noted in the table's journal,
+then copied over the old one.  A job that stops in between leaves the copy and the note; the next
+merge, or ``finish_swaps``, repeats the copying.  Folders under ``<table>_staging`` that the
+journal calls done may be deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from tessera.session import stored
+
+JOURNAL = "staging string, partition_col string, done boolean"
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -74,3 +83,62 @@ def merge_new_keys(spark: SparkSession, batch: DataFrame, target: str, keys: Seq
     else:
         fresh = batch
     fresh.write.mode("append").partitionBy(partition_col).parquet(target)
+
+
+def _note(spark: SparkSession, target: str, staging: str, partition_col: str, done: bool) -> None:
+    spark.createDataFrame([(staging, partition_col, done)], JOURNAL).coalesce(1).write.mode("append").parquet(f"{target}_journal")
+
+
+def _copy_partitions(spark: SparkSession, staging: str, target: str, partition_col: str) -> None:
+    """Replace the partitions of ``target`` that ``staging`` holds; repeating it changes nothing."""
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col).parquet(target)
+
+
+def finish_swaps(spark: SparkSession, target: str) -> None:
+    """Complete the partition swaps of ``target`` that an earlier job began and did not end."""
+    if not table_exists(spark, f"{target}_journal"):
+        return
+    notes = spark.read.schema(JOURNAL).parquet(f"{target}_journal").groupBy("staging", "partition_col").agg(F.max("done").alias("done"))
+    for staging, partition_col in notes.where("NOT done").drop("done").orderBy("staging").collect():
+        _copy_partitions(spark, staging, target, partition_col)
+        _note(spark, target, staging, partition_col, True)
+
+
+def replace_rows(spark: SparkSession, updates: DataFrame, target: str, keys: Sequence[str], partition_col: str) -> None:
+    """Put ``updates`` (one row per key) in the place of the rows of ``target`` with the same key.
+
+    The partitions of a batch are a short list (days or months); it is collected to read
+    only those.  A key must stay in its partition.
+    """
+    finish_swaps(spark, target)
+    updates = stored(updates, "merge")
+    parts = [row[0] for row in updates.select(partition_col).distinct().collect()]
+    if not parts:
+        return
+    merged = updates
+    if table_exists(spark, target):
+        current = spark.read.schema(updates.schema).parquet(target).where(F.col(partition_col).isin(parts))
+        merged = current.join(updates.select(*keys), list(keys), "left_anti").select(*updates.columns).unionByName(updates)
+    staging = f"{target}_staging/{uuid.uuid4().hex}"
+    merged.write.partitionBy(partition_col).parquet(staging)
+    _note(spark, target, staging, partition_col, False)
+    _copy_partitions(spark, staging, target, partition_col)
+    _note(spark, target, staging, partition_col, True)
+
+
+def merge_latest(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str], order: Sequence[str],
+                 partition_col: str = "month") -> None:
+    """Merge so that every key keeps its row of largest ``order``, whichever batch brings it.
+
+    Stored rows without an ``order`` are older than any other.  Partitions in which the batch
+    brings nothing newer are not rewritten.
+    """
+    finish_swaps(spark, target)
+    newest = dedup(batch, keys, order, keep="last")
+    if table_exists(spark, target):
+        known = spark.read.schema(batch.schema).parquet(target).select(
+            partition_col, *keys, F.struct(*order).alias("__known"))
+        newest = newest.join(known, [*keys, partition_col], "left").where(
+            F.col("__known").isNull() | (F.struct(*order) > F.col("__known"))).select(*batch.columns)
+    replace_rows(spark, newest, target, keys, partition_col)

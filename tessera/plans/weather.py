@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import cut, flag
-from tessera.operators.incremental import earliest_per_key, merge_new_keys, month_of
+from tessera.operators.incremental import earliest_per_key, merge_latest, merge_new_keys, month_of
 from tessera.operators.stats import box_stats, equal_width_histogram, exact_quantiles
 from tessera.operators.timeseries import moving_average, resample
-from tessera.session import shared_root, work_dir
+from tessera.session import stored, work_dir
 from tessera.sources.payloads import flatten_hourly, parse_weather_payloads, weather_quarantine
 from tessera.sources.tables import read_table
 
@@ -132,25 +132,27 @@ def daily_candidates(payloads: DataFrame, kinds: Sequence[str] = ("archive", "fo
 
 
 def load_weather(spark: SparkSession, payloads: DataFrame, target: str,
-                 kinds: Sequence[str] = ("archive", "forecast")) -> DataFrame:
+                 kinds: Sequence[str] = ("archive", "forecast"), keep: str = "first") -> DataFrame:
     """Merge the daily rows of ``payloads`` into the weather table at ``target``; returns the table.
 
-    Rejected payloads are added, once each, to ``<target>_quarantine``.  Rows for a
-    city and date already in the table are never replaced, and rerunning
-    the same payloads changes nothing.  The daily rows (one per payload
-    and date) are checkpointed to the shared checkpoint folder, so the
-    partition list and the append read the same rows and a lost executor
-    does not re-run the payload parse; the bodies are parsed once for both
-    the quarantine and the daily rows.
+    Per city and date the row of the earliest payload stays, and a stored row is never replaced.
+    With ``keep="last"`` the latest payload wins instead, over stored rows too.  Rerunning the
+    same payloads changes nothing either way.  Rejected payloads are added, once each, to
+    ``<target>_quarantine``.  The daily rows are stored first, so the bodies are parsed once for
+    both, and not again if an executor is lost.
     """
-    combined = daily_with_rejects(parse_weather_payloads(payloads)).checkpoint()
+    payloads = payloads.where(F.col("kind").isin(*kinds))
+    combined = stored(daily_with_rejects(parse_weather_payloads(payloads)), "weather_daily")
     rejected = combined.where(F.col("reason").isNotNull())
     quarantine = rejected.select("payload_id", "city", "kind", "fetched_at", "status", "reason",
                                  month_of(F.to_date("fetched_at")).alias("month"))
     merge_new_keys(spark, quarantine, f"{target}_quarantine", ["payload_id"])
     good = combined.where(F.col("reason").isNull() & F.col("date").isNotNull()).drop("status", "reason")
-    batch = weather_table(candidate_rows(good, kinds))
-    merge_new_keys(spark, batch, target, ["city", "date"])
+    if keep == "last":
+        rows = candidate_rows(good, kinds).withColumn("month", month_of("date"))
+        merge_latest(spark, rows.select(*TABLE_SCHEMA.names), target, ["city", "date"], ["fetched_at", "payload_id"])
+    else:
+        merge_new_keys(spark, weather_table(candidate_rows(good, kinds)), target, ["city", "date"])
     return spark.read.schema(TABLE_SCHEMA).parquet(target)
 
 
@@ -301,10 +303,42 @@ def _metric_long(sel: DataFrame) -> DataFrame:
         "city", "kv.metric", "kv.value")
 
 
+def metric_histograms(rows: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width bins of each metric."""
+    return equal_width_histogram(_metric_long(rows), "value", bins, ["metric"])
+
+
+def metric_means(rows: DataFrame) -> DataFrame:
+    """Mean of each metric per city, in long form."""
+    return _metric_long(rows).groupBy("city", "metric").agg(F.avg("value").alias("value"))
+
+
+def metric_trend(rows: DataFrame, metric: str = "avg_temp", window: int = 7) -> DataFrame:
+    """A daily metric per city with its trailing moving average over rows."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    if not 3 <= window <= 30:
+        raise ValueError("window must be between 3 and 30")
+    return moving_average(rows.select("city", "date", F.col(metric).alias("value")), "city", "date", "value", window)
+
+
+def period_means(rows: DataFrame, freq: str = "W") -> DataFrame:
+    """Weather per city and day, Sunday-labelled week or month end."""
+    out = resample(rows.withColumn("rainy_share", F.col("is_rainy").cast("double")), "city", "date", freq,
+                   means=["avg_temp", "avg_wind", "rainy_share"], sums=["total_precip"])
+    return out.select("city", "period", "avg_temp", "total_precip", "avg_wind", "rainy_share")
+
+
+def headline_figures(rows: DataFrame) -> DataFrame:
+    """Means, total rain, rainy share, mean and best comfort over all rows."""
+    return rows.agg(F.avg("avg_temp").alias("avg_temp"), F.sum("total_precip").alias("total_precip"),
+                    F.avg("avg_wind").alias("avg_wind"), F.avg("is_rainy").alias("rainy_share"),
+                    F.avg("comfort_index").alias("avg_comfort"), F.max("comfort_index").alias("max_comfort"))
+
+
 def weather_histograms(spark: SparkSession, source_dir: str, bins: int = 30, **selection) -> DataFrame:
     """Thirty equal-width bins per metric over the selected days."""
-    long = _metric_long(weather_selection(spark, source_dir, **selection))
-    return equal_width_histogram(long, "value", bins, ["metric"])
+    return metric_histograms(weather_selection(spark, source_dir, **selection), bins)
 
 
 def weather_temperature_box(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
@@ -315,36 +349,23 @@ def weather_temperature_box(spark: SparkSession, source_dir: str, **selection) -
 def weather_city_comparison(spark: SparkSession, source_dir: str, cities: Sequence[str] | None = None,
                             start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Mean of each metric per selected city (default all cities), in long form."""
-    sel = select_weather(weather_enriched(spark, source_dir), cities, start, end, all_cities=cities is None)
-    return _metric_long(sel).groupBy("city", "metric").agg(F.avg("value").alias("value"))
+    return metric_means(select_weather(weather_enriched(spark, source_dir), cities, start, end, all_cities=cities is None))
 
 
 def weather_trend(spark: SparkSession, source_dir: str, metric: str = "avg_temp", window: int = 7,
                   **selection) -> DataFrame:
     """A daily metric per selected city with its trailing moving average over rows."""
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}")
-    if not 3 <= window <= 30:
-        raise ValueError("window must be between 3 and 30")
-    sel = weather_selection(spark, source_dir, **selection).select("city", "date", F.col(metric).alias("value"))
-    return moving_average(sel, "city", "date", "value", window)
+    return metric_trend(weather_selection(spark, source_dir, **selection), metric, window)
 
 
 def weather_periods(spark: SparkSession, source_dir: str, freq: str = "W", **selection) -> DataFrame:
     """Selected weather per city resampled to days, Sunday-labelled weeks or month ends."""
-    sel = weather_selection(spark, source_dir, **selection).withColumn(
-        "rainy_share", F.col("is_rainy").cast("double"))
-    out = resample(sel, "city", "date", freq, means=["avg_temp", "avg_wind", "rainy_share"],
-                   sums=["total_precip"])
-    return out.select("city", "period", "avg_temp", "total_precip", "avg_wind", "rainy_share")
+    return period_means(weather_selection(spark, source_dir, **selection), freq)
 
 
 def weather_summary(spark: SparkSession, source_dir: str, **selection) -> DataFrame:
     """Headline figures of the selection: means, total rain, rainy share, mean and best comfort."""
-    sel = weather_selection(spark, source_dir, **selection)
-    return sel.agg(F.avg("avg_temp").alias("avg_temp"), F.sum("total_precip").alias("total_precip"),
-                   F.avg("avg_wind").alias("avg_wind"), F.avg("is_rainy").alias("rainy_share"),
-                   F.avg("comfort_index").alias("avg_comfort"), F.max("comfort_index").alias("max_comfort"))
+    return headline_figures(weather_selection(spark, source_dir, **selection))
 
 
 # ------------------------------------------------------------ reference SQL
@@ -499,13 +520,11 @@ def weather_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast error by city and lead day over every good payload.
 
     The payload bodies are parsed once: the daily rows, far smaller than the
-    bodies, are checkpointed to the shared folder and feed both sides of
+    bodies, are stored in the shared folder and feed both sides of
     the comparison.
     """
-    shared_root(spark)
     parsed = parse_weather_payloads(load_payloads(spark, source_dir))
-    daily = daily_per_payload(flatten_hourly(parsed)).checkpoint()
-    return forecast_error(daily)
+    return forecast_error(stored(daily_per_payload(flatten_hourly(parsed)), "weather_daily"))
 
 
 def weather_city_extremes(spark: SparkSession, source_dir: str) -> DataFrame:

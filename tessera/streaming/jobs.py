@@ -19,16 +19,15 @@ the target unchanged.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.incremental import table_exists
+from tessera.operators.incremental import merge_new_keys, replace_rows
 from tessera.plans.flows import is_attack, suspicious_rule
 from tessera.plans.fx import convert_all, parse_requests, rates_table, reply_texts
 from tessera.plans.weather import load_weather
+from tessera.session import stored
 from tessera.sources.tables import SCHEMAS
 
 
@@ -73,29 +72,6 @@ def flow_windows(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
         F.count_if(is_attack()).alias("attacks"))
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, target: str, keys: list[str],
-                      partition_col: str, staging_root: str) -> None:
-    """Replace rows of ``target`` whose key appears in ``updates``; only touched partitions are rewritten.
-
-    Merged partitions are first written to a fresh staging folder (a query
-    may not overwrite a path it reads), then swapped in with a dynamic
-    partition overwrite.
-    """
-    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    if table_exists(spark, target):
-        current = spark.read.parquet(target).where(F.col(partition_col).isin(parts))
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
-    else:
-        merged = updates
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
-
-
 def start_flow_screening(spark: SparkSession, landing: str, target: str, checkpoint: str,
                          files_per_batch: int | None = 1, lateness: str = "7 days",
                          available_now: bool = True) -> StreamingQuery:
@@ -104,8 +80,7 @@ def start_flow_screening(spark: SparkSession, landing: str, target: str, checkpo
         rows = batch.select(
             F.col("w.start").cast("timestamp_ntz").alias("window_start"), "dst_addr", "flows", "suspicious",
             "attacks").withColumn("day", F.to_date("window_start"))
-        upsert_partitions(batch.sparkSession, rows, target, ["window_start", "dst_addr"], "day",
-                          f"{checkpoint}_staging")
+        replace_rows(batch.sparkSession, rows, target, ["window_start", "dst_addr"], "day")
 
     windows = flow_windows(_file_stream(spark, landing, "netflows", files_per_batch), lateness)
     return _start(windows, upsert, checkpoint, output_mode="update", available_now=available_now)
@@ -117,30 +92,24 @@ def read_flow_screening(spark: SparkSession, target: str) -> DataFrame:
 
 # ------------------------------------------------------------- currency bot
 
-def start_fx_replies(spark: SparkSession, landing: str, rates: DataFrame, target: str, checkpoint: str,
+def start_fx_replies(spark: SparkSession, landing: str, rate_payloads: str, target: str, checkpoint: str,
                      files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
-    """Reply once to every message that arrives; ``rates`` is the flattened rate table."""
+    """Reply once to every message that arrives, at the rates landed in ``rate_payloads`` by then.
+
+    The folder of rate payloads is listed anew for every micro-batch, so a running bot uses rates
+    that arrived after it started.
+    """
     def answer(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        replies = reply_texts(convert_all(parse_requests(batch), rates)).select(
-            "message_id", "chat_id", "reply", F.to_date("sent_at").alias("sent_date"))
-        dates = [r[0] for r in replies.select("sent_date").distinct().collect()]
-        if not dates:
-            return
-        if table_exists(s, target):
-            seen = s.read.parquet(target).where(F.col("sent_date").isin(dates)).select("message_id", "sent_date")
-            replies = replies.join(seen, ["message_id", "sent_date"], "left_anti")
-        replies.write.mode("append").partitionBy("sent_date").parquet(target)
+        rates = rates_table(s.read.schema(SCHEMAS["fx_rate_payloads"]).parquet(rate_payloads))
+        replies = stored(reply_texts(convert_all(parse_requests(batch), rates)).select(
+            "message_id", "chat_id", "reply", F.to_date("sent_at").alias("sent_date")), "fx_replies")
+        merge_new_keys(s, replies, target, ["message_id"], "sent_date")
 
     stream = _file_stream(spark, landing, "fx_messages", files_per_batch)
     return _start(stream, answer, checkpoint, available_now=available_now)
 
 
-def rate_table_from(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tessera.sources.tables import read_table
-    return rates_table(read_table(spark, source_dir, "fx_rate_payloads"))
-
-
 # ------------------------------------------------------------ reference SQL
 
 FLOW_STREAM_SCREENING_SQL = """
