@@ -1,15 +1,17 @@
 """Column expressions: predicates, binning, lookups, rounding and formatting.
 
-All of them are built from Spark's own functions, so they stay inside
-whole-stage code generation; none calls back into Python.
+All but ``float_text`` are built from Spark's own functions, so they stay inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode white space as in Python's str.split(): ASCII controls and space,
 # NEL, NBSP, Ogham space, the U+2000 block, line/paragraph separators,
@@ -138,17 +140,18 @@ def round_money(value: str | Column) -> Column:
     ``format_number``, which rounds the exact binary expansion half-to-even.
     All others are rounded as decimals: they are too far from a half cent
     for the shortest decimal text and the exact value to round differently,
-    and decimal rounding costs about half as much.  Values too large for
-    decimal(18,2) give NULL.
+    and decimal rounding costs about half as much.  From 1e16 on doubles have no
+    cents.  The result is decimal(38,2); values that it cannot hold give NULL.
     """
     x = col_of(value)
     scaled = x * F.lit(200.0)
     nearest = F.rint(scaled)
     near_half_cent = ((F.abs(scaled - nearest) <= F.abs(scaled) * F.lit(1e-9) + F.lit(1e-9))
                       & (F.pmod(nearest, F.lit(2.0)) == 1.0))
-    exact = F.replace(F.format_number(x, 2), F.lit(","), F.lit("")).try_cast("decimal(18,2)")
-    fast = F.round(x.try_cast("decimal(38,12)"), 2).try_cast("decimal(18,2)")
-    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("decimal(18,2)"))
+    exact = F.replace(F.format_number(x, 2), F.lit(","), F.lit("")).try_cast("decimal(38,2)")
+    fast = F.round(x.try_cast("decimal(38,12)"), 2).try_cast("decimal(38,2)")
+    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("decimal(38,2)"))
+            .when(F.abs(x) >= 1e16, x.try_cast("decimal(38,2)"))
             .when(near_half_cent, exact)
             .otherwise(fast))
 
@@ -176,62 +179,15 @@ def exact_mean_rounded(total: Column, count: Column, digits: int = 0) -> Column:
     return F.when(count > 0, value)
 
 
-def with_python_float_text(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: the text Python's ``repr`` gives the double ``source``.
+@F.pandas_udf(StringType())
+def _shortest(numbers: pd.Series) -> pd.Series:
+    return numbers.map(repr)
 
-    Examples: 100.0, 12.5, 1e+16, 1e-05.  Spark renders doubles the Java way
-    (``1.0E16``); this rewrites that text into shortest-digit positional form
-    for decimal exponents -4 to 15 and ``d.ddde+XX`` form outside them.  The
-    rewrite runs as three small projections so that each compiles to compact
-    generated code.
+
+def float_text(value: str | Column) -> Column:
+    """The shortest text that reads back as the same double: 100.0, 12.5, 1e+16, 1e-05.
+
+    Spark's own text is that of its Java version, which is often longer for large numbers, so
+    the text comes from an Arrow-batched Python function.
     """
-    t = "__pft_"
-    step1 = df.withColumns({
-        f"{t}s": F.col(source).cast("double").cast("string"),
-    })
-    step1 = step1.withColumns({
-        f"{t}neg": F.col(f"{t}s").startswith("-"),
-        f"{t}body": F.regexp_replace(F.col(f"{t}s"), "^-", ""),
-    })
-    has_exp = F.col(f"{t}body").contains("E")
-    step2 = step1.withColumns({
-        f"{t}mant": F.when(has_exp, F.substring_index(F.col(f"{t}body"), "E", 1)).otherwise(F.col(f"{t}body")),
-        f"{t}ej": F.when(has_exp, F.substring_index(F.col(f"{t}body"), "E", -1).cast("int")).otherwise(F.lit(0)),
-    })
-    step3 = step2.withColumns({
-        f"{t}ip": F.substring_index(F.col(f"{t}mant"), ".", 1),
-        f"{t}raw": F.concat(F.substring_index(F.col(f"{t}mant"), ".", 1),
-                            F.substring_index(F.col(f"{t}mant"), ".", -1)),
-    })
-    step4 = step3.withColumns({
-        f"{t}lz": F.length(F.col(f"{t}raw")) - F.length(F.regexp_replace(F.col(f"{t}raw"), "^0+", "")),
-        f"{t}dg": F.regexp_replace(F.regexp_replace(F.col(f"{t}raw"), "^0+", ""), "0+$", ""),
-    })
-    step5 = step4.withColumns({
-        # decimal exponent of the first significant digit
-        f"{t}e": F.col(f"{t}ej") + F.length(F.col(f"{t}ip")) - F.lit(1) - F.col(f"{t}lz"),
-        f"{t}nd": F.length(F.col(f"{t}dg")),
-    })
-    dg, e, nd = F.col(f"{t}dg"), F.col(f"{t}e"), F.col(f"{t}nd")
-    int_len = e + 1
-    positional_big = F.concat(
-        F.rpad(dg, F.greatest(nd, int_len), F.lit("0")).substr(F.lit(1), int_len),
-        F.lit("."),
-        F.when(nd > int_len, dg.substr(int_len + 1, F.lit(1000))).otherwise(F.lit("0")),
-    )
-    positional_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), F.greatest(-e - 1, F.lit(0))), dg)
-    exp_text = F.abs(e).cast("string")
-    scientific = F.concat(
-        dg.substr(1, 1),
-        F.when(nd > 1, F.concat(F.lit("."), dg.substr(F.lit(2), F.lit(1000)))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(exp_text, F.greatest(F.lit(2), F.length(exp_text)), F.lit("0")),
-    )
-    text = (F.when(nd == 0, F.lit("0.0"))
-            .when((e >= 0) & (e < 16), positional_big)
-            .when((e < 0) & (e >= -4), positional_small)
-            .otherwise(scientific))
-    out = step5.withColumn(target, F.when(F.col(f"{t}s").isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when(F.col(f"{t}neg"), F.lit("-")).otherwise(F.lit("")), text)))
-    return out.drop(*[c for c in out.columns if c.startswith(t)])
+    return F.when(col_of(value).isNotNull(), _shortest(col_of(value).cast("double")))

@@ -21,8 +21,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import WHITESPACE_CLASS, map_values, round_money, split_words, \
-    with_python_float_text
+from tessera.functions.columns import WHITESPACE_CLASS, float_text, map_values, round_money, split_words
 from tessera.session import work_dir
 from tessera.sources.payloads import flatten_rates, parse_rate_payloads
 from tessera.sources.tables import read_table
@@ -180,6 +179,7 @@ def convert_all(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     Status is the parse status, else 'no_rate' (no payload of the base at
     or before sent_at), 'pair_missing' (the payload lacks the quote) or
     'ok'.  One pass: errors and conversions flow through the same plan.
+    ``result`` is NULL from 1e16 on, where its type ends; ``rounded`` holds every amount.
     """
     located = as_of_payload(parsed, rates)
     quotes = rates.select(F.col("payload_id").alias("rate_payload_id"), "quote", F.col("rate").alias("__rate"))
@@ -191,19 +191,20 @@ def convert_all(parsed: DataFrame, rates: DataFrame) -> DataFrame:
               .when(F.col("rate_payload_id").isNull(), F.lit("no_rate"))
               .when(rate.isNull(), F.lit("pair_missing")).otherwise(F.lit("ok")))
     joined = joined.withColumns({"__final": status, "__r": rate})
-    done = F.col("__final") == "ok"
+    done, product = F.col("__final") == "ok", F.col("__r") * F.col("amount")
     return joined.select(
         "message_id", "chat_id", "sent_at", "base_word", "quote_word", "base", "quote", "amount",
         F.col("status").alias("parse_status"),
         F.when(parsed_ok, F.col("rate_payload_id")).alias("rate_payload_id"),
         F.when(done, F.col("__r")).alias("rate"),
-        F.when(done, round_money(F.col("__r") * F.col("amount"))).alias("result"),
+        F.when(done, round_money(product).try_cast("decimal(18,2)")).alias("result"),
+        F.when(done, F.coalesce(round_money(product).cast("double"), product)).alias("rounded"),
         F.col("__final").alias("status"))
 
 
 def convert(parsed: DataFrame, rates: DataFrame) -> DataFrame:
     """Conversions of the well-formed requests only."""
-    return convert_all(parsed, rates).where(F.col("parse_status") == "ok").drop("parse_status")
+    return convert_all(parsed, rates).where(F.col("parse_status") == "ok").drop("parse_status", "rounded")
 
 
 def fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,11 +228,9 @@ def _filled(template: str) -> Column:
 
 def reply_texts(converted: DataFrame) -> DataFrame:
     """Reply text for every message of ``convert_all``: the conversion or the error for its status."""
-    rows = with_python_float_text(converted, "amount", "__amount_text")
-    rows = rows.withColumn("__result_d", F.col("result").cast("double"))
-    rows = with_python_float_text(rows, "__result_d", "__result_text")
+    rows = converted.withColumns({"__amount": float_text("amount"), "__rounded": float_text("rounded")})
     reply = F.when(F.col("status") == "ok", F.concat_ws(
-        " ", F.col("__amount_text"), F.col("base_word"), F.lit("="), F.col("__result_text"), F.col("quote_word")))
+        " ", "__amount", "base_word", F.lit("="), "__rounded", "quote_word"))
     for status, template in ERROR_TEXTS.items():
         reply = reply.when(F.col("status") == status, _filled(template))
     return rows.select("message_id", "chat_id", "sent_at", reply.alias("reply"))

@@ -58,23 +58,29 @@ def loan_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule(valid: DataFrame) -> DataFrame:
     """Unrounded monthly rows for valid loans of both kinds.
 
-    Closed forms, with g = (1 + r)^n: annuity payment A = P r g / (g - 1)
-    and opening balance P (g - (1 + r)^(i-1)) / (g - 1); differentiated
-    principal D = P / n and opening balance P - (i - 1) D.
+    With d(k) = 1 - (1 + r)^-k, an annuity pays P r / d(n) a month and has P d(n - i + 1) / d(n)
+    open before payment i.  Both stay exact for very low and finite for very high rates; a rate
+    too small to count gives level shares of P.  Differentiated principal is D = P / n and the
+    opening balance P - (i - 1) D.
     """
     rows = valid.select("loan_id", "kind", "amount", "first_date",
                         (F.col("rate") / F.lit(1200.0)).alias("r"), F.col("term").alias("n"),
                         F.explode(F.sequence(F.lit(1), F.col("term"))).alias("i"))
     p, r, n, i = F.col("amount"), F.col("r"), F.col("n"), F.col("i")
-    g = F.pow(F.lit(1.0) + r, n)
+    share = p / n.cast("double")
     annuity = F.col("kind") == "annuity"
-    level = p * r * g / (g - F.lit(1.0))
-    opening = F.when(annuity, p * (g - F.pow(F.lit(1.0) + r, i - 1)) / (g - F.lit(1.0))).otherwise(
-        p - (i - 1).cast("double") * (p / n.cast("double")))
+
+    def discount(periods: Column) -> Column:
+        return -F.expm1(-periods.cast("double") * F.log1p(r))
+
+    level = F.coalesce(F.try_divide(p * r, discount(n)), share)
+    left = n - i + 1
+    opening = F.when(annuity, F.coalesce(p * F.try_divide(discount(left), discount(n)), share * left)).otherwise(
+        p - (i - 1).cast("double") * share)
     rows = rows.withColumns({"opening": opening})
     interest = F.col("opening") * r
-    payment = F.when(annuity, level).otherwise(p / n.cast("double") + interest)
-    principal = F.when(annuity, level - interest).otherwise(p / n.cast("double"))
+    payment = F.when(annuity, level).otherwise(share + interest)
+    principal = F.when(annuity, level - interest).otherwise(share)
     closing = F.when(annuity & (i == n), F.lit(0.0)).otherwise(F.col("opening") - principal)
     return rows.select(
         "loan_id", "kind", "amount", F.col("i").cast("int").alias("period"),
@@ -86,7 +92,7 @@ def schedule(valid: DataFrame) -> DataFrame:
 def rounded(sched: DataFrame) -> DataFrame:
     """Each amount rounded to cents on its own."""
     return sched.select("loan_id", "kind", "amount", "period", "payment_date",
-                        *[round_money(c).alias(c) for c in AMOUNT_COLUMNS])
+                        *[round_money(c).try_cast(MONEY).alias(c) for c in AMOUNT_COLUMNS])
 
 
 def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +167,8 @@ _SCHEDULE_SQL = _VALIDATE_SQL + """,
 s AS (SELECT loan_id, kind, amount AS p, rate / 1200.0::DOUBLE AS r, term AS n, first_date, i,
              pow(1.0::DOUBLE + rate / 1200.0::DOUBLE, term) AS g
       FROM v, generate_series(1, term) t(i) WHERE status = 'ok'),
-o AS (SELECT *, CASE WHEN kind = 'annuity' THEN p * (g - pow(1.0::DOUBLE + r, i - 1)) / (g - 1.0::DOUBLE)
+o AS (SELECT *, CASE WHEN i = 1 THEN p
+                     WHEN kind = 'annuity' THEN p * (g - pow(1.0::DOUBLE + r, i - 1)) / (g - 1.0::DOUBLE)
                      ELSE p - CAST(i - 1 AS DOUBLE) * (p / CAST(n AS DOUBLE)) END AS opening,
              p * r * g / (g - 1.0::DOUBLE) AS level FROM s),
 a AS (SELECT *, opening * r AS interest FROM o),

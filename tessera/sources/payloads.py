@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Weather readings have at most a few decimals; parsing them as decimals
-# keeps daily sums exact (a day of 0.1 mm readings sums to exactly 1.0).
-READING = T.DecimalType(18, 6)
+# Readings are parsed as decimals, so that daily sums are exact (a day of 0.1 mm readings sums to
+# exactly 1.0) and no written digit is lost.
+READING = T.DecimalType(38, 18)
 HOURLY_ARRAYS = ("time", "temperature_2m", "precipitation", "wind_speed_10m")
 HOURLY_BODY_SCHEMA = T.StructType([T.StructField("hourly", T.StructType([
     T.StructField("time", T.ArrayType(T.StringType())),
@@ -29,22 +29,28 @@ RATES_BODY_SCHEMA = T.StructType([
 ])
 
 
-def _json_invalid(body: Column) -> Column:
-    return F.get_json_object(body, "$").isNull()
+def parse_body(body: Column, schema: T.StructType) -> Column:
+    """Struct of ``value``, the parsed body, and ``valid``: whether all of the text is one JSON value.
+
+    A JSON reader stops at the end of the first value.  So the body is read as the only element of
+    an array inside another object; any text after it breaks that object.
+    """
+    outer = T.StructType([T.StructField("body", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    read = F.from_json(F.concat(F.lit('{"body":['), body, F.lit('],"end":1}')), outer)
+    valid = F.coalesce((read["end"] == 1) & (F.size(read["body"]) == 1), F.lit(False))
+    return F.struct(F.when(valid, F.get(read["body"], F.lit(0))).alias("value"), valid.alias("valid"))
 
 
 def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
     """Deduplicate copies by ``payload_id``, parse bodies and attach a rejection ``reason``.
 
     ``reason`` is NULL for a good payload, else the first of 'http_status',
-    'bad_json', 'missing_arrays', 'unequal_lengths'.  The body is parsed by
-    ``from_json`` once; only payloads without usable arrays are re-read to
-    tell malformed JSON from a well-formed error body.
+    'bad_json', 'missing_arrays', 'unequal_lengths'.
     """
     unique = payloads.dropDuplicates(["payload_id"])
     parsed = unique.select(
-        "payload_id", "city", "kind", "fetched_at", "status", "body",
-        F.from_json("body", HOURLY_BODY_SCHEMA).getField("hourly").alias("h"))
+        "payload_id", "city", "kind", "fetched_at", "status", parse_body(F.col("body"), HOURLY_BODY_SCHEMA).alias("parsed"))
+    parsed = parsed.select("*", "parsed.valid", F.col("parsed.value.hourly").alias("h")).drop("parsed")
     arrays = [F.col("h").getField(a) for a in HOURLY_ARRAYS]
     missing = None
     for a in arrays:
@@ -55,9 +61,10 @@ def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
         term = F.size(a) != F.size(arrays[0])
         unequal = term if unequal is None else unequal | term
     reason = (F.when(F.col("status") != 200, F.lit("http_status"))
-              .when(missing, F.when(_json_invalid(F.col("body")), F.lit("bad_json")).otherwise(F.lit("missing_arrays")))
+              .when(~F.col("valid"), F.lit("bad_json"))
+              .when(missing, F.lit("missing_arrays"))
               .when(unequal, F.lit("unequal_lengths")))
-    return parsed.withColumn("reason", reason).drop("body")
+    return parsed.withColumn("reason", reason).drop("valid")
 
 
 def weather_quarantine(parsed: DataFrame) -> DataFrame:
@@ -86,12 +93,11 @@ def flatten_hourly(parsed: DataFrame) -> DataFrame:
 def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
     """Parse exchange-rate bodies; ``reason`` is NULL for status 200 with a rates object."""
     parsed = payloads.select("payload_id", "base", "fetched_at", "status",
-                             F.from_json("body", RATES_BODY_SCHEMA).getField("rates").alias("rates"),
-                             "body")
+                             parse_body(F.col("body"), RATES_BODY_SCHEMA).alias("parsed"))
+    parsed = parsed.select("*", "parsed.valid", F.col("parsed.value.rates").alias("rates")).drop("parsed")
     reason = (F.when(F.col("status") != 200, F.lit("http_status"))
-              .when(F.col("rates").isNull(),
-                    F.when(_json_invalid(F.col("body")), F.lit("bad_json")).otherwise(F.lit("missing_rates"))))
-    return parsed.withColumn("reason", reason).drop("body")
+              .when(~F.col("valid"), F.lit("bad_json")).when(F.col("rates").isNull(), F.lit("missing_rates")))
+    return parsed.withColumn("reason", reason).drop("valid")
 
 
 def flatten_rates(parsed: DataFrame) -> DataFrame:

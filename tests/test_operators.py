@@ -9,8 +9,8 @@ from decimal import Decimal
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import (band, cut, exact_mean_rounded, range_midpoint, round_money, split_words,
-                                       tab_count, with_python_float_text)
+from tessera.functions.columns import (band, cut, exact_mean_rounded, float_text, range_midpoint, round_money, split_words,
+                                       tab_count)
 from tessera.operators.incremental import earliest_per_key, merge_new_keys
 from tessera.operators.stats import (auto_histogram, box_stats, equal_width_histogram, exact_quantiles,
                                      gaussian_kde, with_global_position)
@@ -60,16 +60,17 @@ def test_exact_mean_rounding_is_half_away_from_zero(spark):
 def test_money_rounds_exact_binary_value(spark):
     df = spark.createDataFrame([(2.675,), (0.125,), (8791.588723,), (1e20,)], "x double")
     got = [r[0] for r in df.select(round_money("x")).collect()]
-    assert got == [Decimal("2.67"), Decimal("0.12"), Decimal("8791.59"), None]
+    assert got == [Decimal("2.67"), Decimal("0.12"), Decimal("8791.59"), Decimal("1e20")]
 
 
-def test_float_text_matches_python_repr(spark):
+def test_float_text_is_the_shortest(spark):
     rng = random.Random(5)
-    values = [100.0, 1e16, 12.5, 1e-5, 0.0001, 1234567890123456.0, 0.0, -2.5, 1e22, 0.1, 90.0]
+    values = [100.0, 1e16, 12.5, 1e-5, 0.0001, 1234567890123456.0, 0.0, -2.5, 1e22, 0.1, 2e23, 5e-324, None]
     values += [round(rng.uniform(0, 1e7), rng.randint(0, 4)) for _ in range(500)]
+    values += [rng.uniform(1, 10) * 10.0 ** rng.randint(15, 300) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    rows = with_python_float_text(df, "x", "t").collect()
-    assert [r.t for r in rows] == [repr(r.x) for r in rows]
+    rows = df.select("x", float_text("x").alias("t")).collect()
+    assert [r.t for r in rows] == [None if r.x is None else repr(r.x) for r in rows]
 
 
 def test_split_words_on_unicode_space(spark):
