@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +73,29 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tessera/{job}/{uuid.uuid4().hex}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query run inside as soon as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back, so that nothing computes it again.
 
     Unlike a cached table it survives the loss of executors, and the planner knows its size.
     """
     path = work_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
+    with shuffles_removed(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
