@@ -96,8 +96,12 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def judged_documents(documents: DataFrame, source: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality rules over ``documents``; every text of ``source`` labelled good is trusted."""
-    trusted = source.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    """Quality rules over ``documents``; every text of ``source`` labelled good is trusted.
+
+    The labels grow with the documents, so both sides are shuffled at every size.
+    """
+    good = labels.where("quality = 1").select("doc_id").hint("merge")
+    trusted = source.select("doc_id", "text").join(good, "doc_id", "left_semi")
     ratios = quality_rules.log_ratios(quality_rules.bucket_counts(trusted), quality_rules.bucket_counts(documents))
     return quality_rules.judge(documents, ratios)
 

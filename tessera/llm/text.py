@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import work_dir
+from tessera.session import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 BASE = 0x9E3779B97F4A7C15  # odd multiplier of the window hashes
@@ -81,9 +81,7 @@ def small_batches(spark: SparkSession) -> None:
 
 def staged(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back: later steps never recompute it."""
-    path = work_dir(spark, job)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stored(frame, job)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, sample: int) -> DataFrame:
