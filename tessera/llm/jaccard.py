@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.text import lower_ascii, mix, small_batches, staged, windows, word_hashes
+from tessera.session import shuffles_removed, work_dir
 
 BUCKETS = 1 << 20
 
@@ -51,6 +53,15 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     return sets.where("size(s) > 0").select("id", "s").mapInPandas(run, "h long, id long, n int, p int")
 
 
+def _by_id(sets: DataFrame) -> DataFrame:
+    """Store the sets in buckets of their id: joins on the id then move only the other side."""
+    spark, name = sets.sparkSession, f"jaccard_sets_{uuid.uuid4().hex}"
+    with shuffles_removed(spark):
+        sets.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option(
+            "path", work_dir(spark, "jaccard-sets")).saveAsTable(name)
+    return spark.table(name)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, by exact counts."""
     left = pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("s_a")), "a")
@@ -73,12 +84,11 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = documents.sparkSession
     small_batches(spark)
-    rows = documents.select("doc_id", shingles(F.col("text")).alias("s"))
-    rows = staged(spark, rows.select("doc_id", F.xxhash64("s").alias("id"), "s"), "jaccard-rows")
-    members = rows.select("doc_id", "id", F.size("s").alias("n"))
-    # One copy of each distinct set: the smallest row of its id stands for all.
+    rows = documents.select("doc_id", shingles(F.col("text")).alias("s")).select(
+        "doc_id", F.xxhash64("s").alias("id"), F.size("s").alias("n"), "s")
+    members = staged(spark, rows.select("doc_id", "id", "n"), "jaccard-rows")
+    sets = _by_id(rows.where("n > 0").select("id", "s").dropDuplicates(["id"]))
     keepers = members.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    sets = staged(spark, rows.join(keepers, ["id", "doc_id"]).select("id", "s").dropDuplicates(["id"]), "jaccard-sets")
 
     entries = _postings(sets, percent)
     hubs = entries.groupBy("h").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub != other")

@@ -72,6 +72,13 @@ def test_similar_documents_match_all_pairs(spark, texts):
     assert jaccard.similar_documents(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_links_through_a_row_without_an_id(spark):
+    words = [f"w{k}" for k in range(120)]  # the first and the last hundred are too different to link
+    made = [(10, words[:100]), (20, words[20:]), (None, words[10:110]), (30, ["other"])]
+    got = jaccard.similar_documents(frame(spark, [(k, " ".join(text)) for k, text in made])).collect()
+    assert {(row.doc_id, row.component_id) for row in got} == {(10, 10), (20, 10), (None, 10), (30, 30)}
+
+
 def test_repeats_match_brute_force(spark, texts):
     seen, expected = {}, {}
     order = sorted({(i if i is not None else 1 << 62, t or "") for i, t in texts})
