@@ -34,9 +34,9 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     buckets, so that passages shared by many documents stay out of the index.
     """
     rows = (sets.select(F.explode("s").alias("h")).groupBy(F.pmod("h", F.lit(BUCKETS)).cast("int").alias("bucket"))
-            .count().where("count > 1").toPandas())
+            .count().where("count > 1").toArrow())
     counts = np.ones(BUCKETS, np.int64)
-    counts[rows["bucket"].to_numpy(np.int64)] = rows["count"].to_numpy(np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["count"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
