@@ -23,6 +23,7 @@ from tessera.llm.text import (
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+PARTS = 4  # shares of the window hashes that are compared one after the other
 RESULTS = ["n_words", "n_removed", "kept_text", "cut_text"]
 
 
@@ -83,9 +84,13 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
     # The texts are moved rather than their hashes, which do not compress.
     found = rows.select("_key", "_at", "text").join(survivors, "_key").select("_key", "_at", hashes, "halves")
     full = staged(spark, found.mapInPandas(second_level, "h long, _key long, _at long, start int"), "repeats")
-    first = full.groupBy("h").agg(F.min(F.struct("_at", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = full.join(first, "h").where("struct(_at, start) > first").groupBy("_key").agg(
-        F.collect_set("start").alias("_starts"))
+    later = None
+    for part in range(PARTS):  # each part's shuffle files are gone before the next one begins
+        some = full.where(F.pmod("h", F.lit(PARTS)) == part)
+        first = some.groupBy("h").agg(F.min(F.struct("_at", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        found = staged(spark, some.join(first, "h").where("struct(_at, start) > first").select("_key", "start"), "repeat-starts")
+        later = found if later is None else later.union(found)
+    later = later.groupBy("_key").agg(F.collect_set("start").alias("_starts"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts in batches:
