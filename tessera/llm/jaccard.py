@@ -15,6 +15,7 @@ from tessera.llm.text import lower_ascii, mix, small_batches, staged, windows, w
 from tessera.session import shuffles_removed, work_dir
 
 BUCKETS = 1 << 20
+PARTS = 4  # shares of the index that are built one after the other
 
 
 def shingles(text: Column, size: int = 5) -> Column:
@@ -90,9 +91,12 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     sets = _by_id(rows.where("n > 0").select("id", "s").dropDuplicates(["id"]))
     keepers = members.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
 
-    entries = _postings(sets, percent)
-    hubs = entries.groupBy("h").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub != other")
-    index = staged(spark, entries.join(hubs.select("h", "hub"), "h"), "jaccard-index")
+    entries, index = staged(spark, _postings(sets, percent), "jaccard-entries"), None
+    for part in range(PARTS):  # each part's shuffle files are gone before the next one begins
+        some = entries.where(F.pmod("h", F.lit(PARTS)) == part)
+        hubs = some.groupBy("h").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub != other")
+        shared = staged(spark, some.join(hubs.select("h", "hub"), "h"), "jaccard-index")
+        index = shared if index is None else index.union(shared)
     links = staged(spark, _verify(index.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
                                   .distinct(), sets, percent), "jaccard-links")
     roots = connected_components(spark, links)
