@@ -7,50 +7,94 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text import lower_ascii, mix, small_batches, staged, windows, word_hashes
+from tessera.llm.text import BASE, lower_ascii, mix, small_batches, stacked, staged, windows, word_hashes
 from tessera.session import shuffles_removed, work_dir
 
 BUCKETS = 1 << 20
 
 
-def shingles(text: Column, size: int = 5) -> Column:
+def _sets(hashes: pd.Series, size: int = 5) -> list[np.ndarray]:
     """Sorted distinct hashes of ``size``-word shingles; a shorter text is one shingle, a blank one none."""
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda h: np.unique(mix(windows(h, min(size, len(h)) or 1))).view(np.int64))
+    return [np.unique(mix(windows(h, min(size, len(h)) or 1))) for h in hashes]
+
+
+def _name(s: np.ndarray) -> int:
+    """The same number for equal sets only."""
+    return int((mix(s * np.uint64(BASE)).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64))
+
 
-    return F.pandas_udf(run, "array<long>")(word_hashes(lower_ascii(text)))
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's set as ``id`` and size ``n``, then how many shingles of the task fell in each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
 
+    def rows(doc_id: pa.Array, t: pa.Array, keys: list | np.ndarray, n: list | np.ndarray, bucket: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([doc_id, t, pa.array(keys, pa.int64()), pa.array(n, pa.int64()),
+                                           pa.repeat(bucket, len(keys))], ["doc_id", "t", "id", "n", "bucket"])
 
-def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    for batch in batches:
+        sets = _sets(batch["hashes"].to_pandas())
+        if sets:
+            counts += np.bincount((np.concatenate(sets) % np.uint64(BUCKETS)).view(np.int64), minlength=BUCKETS)
+            yield rows(batch["doc_id"], batch["t"], [_name(s) for s in sets], [len(s) for s in sets], False)
+    used = np.flatnonzero(counts)
+    none = pa.nulls(len(used), pa.int64())
+    yield rows(none, none, used, counts[used], True)
+
+
+def _postings(rows: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """Index entries (shingle, set, its size, position) of the rarest shingles of each set.
 
     Two sets that link must share one of the first ``n - ceil(n * percent / 100) + 1``
     shingles in any common order.  Rare ones come first, by counts over a fixed number of
-    buckets, so that passages shared by many documents stay out of the index.
+    buckets, so that passages shared by many documents stay out of the index.  A task
+    passes on equal sets once.
     """
-    rows = (sets.select(F.explode("s").alias("h")).groupBy(F.pmod("h", F.lit(BUCKETS)).cast("int").alias("bucket"))
-            .count().where("count > 1").toArrow())
-    counts = np.ones(BUCKETS, np.int64)
-    counts[rows["bucket"].to_numpy()] = rows["count"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    shared = rows.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
             out = []
-            for key, s in zip(batch["id"], batch["s"], strict=True):
+            for s in _sets(batch["hashes"]):
+                key = _name(s)
+                if not len(s) or key in seen:
+                    continue
+                seen.add(key)
                 first = len(s) - -(-len(s) * percent // 100) + 1
-                chosen = s[np.lexsort((s, shared.value[s % BUCKETS]))[:first]]
-                out.append(pd.DataFrame({"h": chosen, "id": key, "n": np.int32(len(s)),
-                                         "p": np.arange(len(chosen), dtype=np.int32)}))
+                chosen = s[np.argsort(shared.value[s % np.uint64(BUCKETS)], kind="stable")[:first]]
+                out.append((chosen.view(np.int64), key, len(s), np.arange(first)))
             if out:
-                yield pd.concat(out)
+                yield stacked(["h", "id", "n", "p"], out)
+
+    return rows.select("hashes").mapInPandas(run, "h long, id long, n int, p int")
+
+
+def _may_link(n: str, p: str, m: str, q: str, percent: int) -> str:
+    """Condition that sets of sizes n and m can link if places p and q hold their first common shingle."""
+    return (f"100L * least({n}, {m}) >= {percent}L * greatest({n}, {m}) AND "
+            f"{100 + percent}L * least({n} - {p}, {m} - {q}) >= {percent}L * ({n} + {m})")
 
-    return sets.where("size(s) > 0").select("id", "s").mapInPandas(run, "h long, id long, n int, p int")
+
+def _open_sets(documents: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
+    """``id`` and shingles ``s`` of every set in the index, built from one text of each.
+
+    Texts cross the network instead of hashes, which do not compress; copies of a text are
+    joined before that.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([s.view(np.int64) for s in _sets(batch)])
+
+    chosen = members.join(index.select("id").distinct(), "id").groupBy("id").agg(F.min("t").alias("t"))
+    texts = documents.select(F.xxhash64("text").alias("t"), "text").groupBy("t").agg(F.first("text").alias("text"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = word_hashes(lower_ascii(F.col("text")))
+    return texts.join(chosen, "t").repartition(parts, "id").select("id", F.pandas_udf(run, "array<long>")(hashes).alias("s"))
 
 
 def _by_id(sets: DataFrame) -> DataFrame:
@@ -84,17 +128,22 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = documents.sparkSession
     small_batches(spark)
-    rows = documents.select("doc_id", shingles(F.col("text")).alias("s")).select(
-        "doc_id", F.xxhash64("s").alias("id"), F.size("s").alias("n"), "s")
-    members = staged(spark, rows.select("doc_id", "id", "n"), "jaccard-rows")
-    sets = _by_id(rows.where("n > 0").select("id", "s").dropDuplicates(["id"]))
-    keepers = members.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-
-    entries = _postings(sets, percent)
-    hubs = entries.groupBy("h").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub != other")
-    index = staged(spark, entries.join(hubs.select("h", "hub"), "h"), "jaccard-index")
-    links = staged(spark, _verify(index.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-                                  .distinct(), sets, percent), "jaccard-links")
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("t"), word_hashes(lower_ascii(F.col("text"))).alias("hashes"))
+    found = staged(spark, rows.mapInArrow(_summaries, "doc_id long, t long, id long, n long, bucket boolean"), "jaccard-rows")
+    members = found.where("NOT bucket").drop("bucket")
+    used = found.where("bucket").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[used["id"].to_numpy()] = used["n"].to_numpy()
+
+    # Most shingles occur in one set only; those entries end here, after one shuffle.
+    same = Window.partitionBy("h")
+    index = _postings(rows, counts, percent).withColumns({
+        "first": F.min(F.struct("id", "n", "p")).over(same), "last": F.max("id").over(same)})
+    index = staged(spark, index.where("first.id != last").drop("last").distinct(), "jaccard-index")
+    sets = _by_id(_open_sets(documents, members, index))
+    near = index.where("id != first.id AND " + _may_link("n", "p", "first.n", "first.p", percent))
+    links = staged(spark, _verify(near.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(),
+                                  sets, percent), "jaccard-links")
     roots = connected_components(spark, links)
 
     known = index.join(roots, "id", "left").select("h", "id", "n", "p", F.coalesce("root", "id").alias("root"))
@@ -102,13 +151,13 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
         F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
     known = staged(spark, known.join(per_list.select("h", "main"), "h"), "jaccard-open")
     a, b = known.alias("a"), known.where("root != main").alias("b")
-    fits = F.expr(f"""a.h = b.h AND a.root != b.root AND (a.root = a.main OR a.id < b.id)
-        AND 100L * least(a.n, b.n) >= {percent}L * greatest(a.n, b.n)
-        AND {100 + percent}L * least(a.n - a.p, b.n - b.p) >= {percent}L * (a.n + b.n)""")
+    fits = F.expr("a.h = b.h AND a.root != b.root AND (a.root = a.main OR a.id < b.id) AND "
+                  + _may_link("a.n", "a.p", "b.n", "b.p", percent))
     more = a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
     links = links.union(_verify(more, sets, percent))
     roots = connected_components(spark, links)
 
+    keepers = members.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     classes = keepers.join(roots, "id", "left").select("id", "doc_id", F.coalesce("root", "id").alias("root"))
     names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(names, "root").select("id", "component_id")
