@@ -81,20 +81,24 @@ def _may_link(n: str, p: str, m: str, q: str, percent: int) -> str:
 
 
 def _open_sets(documents: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
-    """``id`` and shingles ``s`` of every set in the index, built from one text of each.
+    """``id``, shingles ``s`` and their ``spread`` for every set in the index, built from one text of each.
 
-    Texts cross the network instead of hashes, which do not compress; copies of a text are
-    joined before that.
+    ``spread`` counts the shingles in each of 64 equal ranges of the hashes.  Texts cross the
+    network instead of hashes, which do not compress; copies of a text are joined before that.
     """
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([s.view(np.int64) for s in _sets(batch)])
+            sets = _sets(batch)
+            yield pd.DataFrame({"s": [s.view(np.int64) for s in sets], "spread": [
+                np.bincount((s >> np.uint64(58)).view(np.int64), minlength=64).astype(np.int32) for s in sets]})
 
     chosen = members.join(index.select("id").distinct(), "id").groupBy("id").agg(F.min("t").alias("t"))
     texts = documents.select(F.xxhash64("text").alias("t"), "text").groupBy("t").agg(F.first("text").alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = word_hashes(lower_ascii(F.col("text")))
-    return texts.join(chosen, "t").repartition(parts, "id").select("id", F.pandas_udf(run, "array<long>")(hashes).alias("s"))
+    texts = staged(documents.sparkSession, texts.join(chosen, "t").select("id", "text"), "jaccard-texts")
+    built = F.pandas_udf(run, "s array<long>, spread array<int>")(hashes)
+    return texts.repartition(parts, "id").select("id", built.alias("built")).select("id", "built.*")
 
 
 def _by_id(sets: DataFrame) -> DataFrame:
@@ -120,10 +124,11 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents link when their shingle sets have a Jaccard similarity of ``percent`` or
     more; a component is named by its smallest doc_id.  Equal sets are joined as one.
-    Each index list first links its sets to one hub, which settles groups of near copies
-    with one comparison a set.  Their answers then serve for the whole group: only sets
-    whose components still differ are compared, and entries whose size or position in
-    the lists rules a pair out are skipped.  Texts without words link with nothing; rows
+    Each index list has one hub.  Each set is first compared with the hub of most of its
+    lists, which settles groups of near copies with one comparison a set.  Their answers
+    then serve for the whole group: only sets whose components still differ are compared.
+    Pairs are skipped if their sizes, their positions in the lists, or the numbers of their
+    shingles in each range of the hashes leave too few in common.  Texts without words link with nothing; rows
     with a NULL doc_id keep NULL as component unless they link with another.
     """
     spark = documents.sparkSession
@@ -142,17 +147,20 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     index = staged(spark, index.where("first.id != last").drop("last").distinct(), "jaccard-index")
     sets = _by_id(_open_sets(documents, members, index))
     near = index.where("id != first.id AND " + _may_link("n", "p", "first.n", "first.p", percent))
-    links = staged(spark, _verify(near.select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(),
-                                  sets, percent), "jaccard-links")
+    hubs = near.groupBy("id", F.col("first.id").alias("hub")).count().groupBy(F.col("id").alias("a")).agg(
+        F.max_by("hub", F.struct("count", "hub")).alias("b"))
+    links = staged(spark, _verify(hubs, sets, percent), "jaccard-links")
     roots = connected_components(spark, links)
 
     known = index.join(roots, "id", "left").select("h", "id", "n", "p", F.coalesce("root", "id").alias("root"))
     per_list = known.groupBy("h", "root").count().groupBy("h").agg(
         F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    known = staged(spark, known.join(per_list.select("h", "main"), "h"), "jaccard-open")
+    known = known.join(per_list.select("h", "main"), "h").join(sets.select("id", "spread"), "id")
+    known = staged(spark, known, "jaccard-open")
     a, b = known.alias("a"), known.where("root != main").alias("b")
     fits = F.expr("a.h = b.h AND a.root != b.root AND (a.root = a.main OR a.id < b.id) AND "
-                  + _may_link("a.n", "a.p", "b.n", "b.p", percent))
+                  + _may_link("a.n", "a.p", "b.n", "b.p", percent) + f""" AND {100 + percent}L * aggregate(
+                      zip_with(a.spread, b.spread, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x) >= {percent}L * (a.n + b.n)""")
     more = a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
     links = links.union(_verify(more, sets, percent))
     roots = connected_components(spark, links)

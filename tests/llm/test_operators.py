@@ -72,6 +72,24 @@ def test_similar_documents_match_all_pairs(spark, texts):
     assert jaccard.similar_documents(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_chains_of_copies_and_shared_passages(spark):
+    draw = random.Random(8)
+    passage, text = [f"p{k}" for k in range(60)], [f"w{k}" for k in range(100)]
+    rows = []
+    for k in range(40):  # each copy differs a little more from the first
+        text = [*text[3:], *(f"n{k}_{j}" for j in range(3))]
+        rows.append(" ".join(text))
+    rows += [" ".join([*passage, *(f"u{draw.random()}" for _ in range(size))]) for size in [5, 9, 14, 30, 60, 90] * 5]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in map(str.split, rows)]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    got = {row.doc_id: row.component_id for row in jaccard.similar_documents(frame(spark, enumerate(rows))).collect()}
+    assert len(set(root)) > 10 and got == dict(enumerate(root))
+
+
 def test_links_through_a_row_without_an_id(spark):
     words = [f"w{k}" for k in range(120)]  # the first and the last hundred are too different to link
     made = [(10, words[:100]), (20, words[20:]), (None, words[10:110]), (30, ["other"])]
