@@ -9,11 +9,13 @@ to 80% of all rows, so nothing here buffers a class in one task.
 from __future__ import annotations
 
 import logging
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import band, map_values
+from tessera.operators.segments import segment_rates
 from tessera.operators.stats import auto_histogram, box_stats, gaussian_kde
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -30,6 +32,7 @@ CLASS_LABELS = {0: "loyal", 1: "exited"}
 FEATURES_NUMERIC = ("CreditScore", "Age", "Tenure", "Balance", "NumOfProducts", "HasCrCard",
                     "IsActiveMember", "EstimatedSalary")
 FEATURES_CATEGORICAL = ("Geography", "Gender")
+SEGMENT_ATTRIBUTES = ("Geography", "Gender", "NumOfProducts", "HasCrCard", "IsActiveMember", "Tenure", "score_band", "age_from")
 
 
 def load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,6 +118,17 @@ def churn_score_tenure_matrix(spark: SparkSession, source_dir: str) -> DataFrame
     return grid.join(rates, ["band", "tenure"], "left").select("band", "band_order", "tenure", "churn_rate")
 
 
+def churn_risk_segments(spark: SparkSession, source_dir: str, least: int = 100) -> DataFrame:
+    """Churn rate of every customer group set by up to three attributes, and its gain over broader groups.
+
+    Groups below ``least`` customers are left out: their rates say little.
+    """
+    customers = load(spark, source_dir).withColumns({
+        "score_band": band("CreditScore", SCORE_EDGES, SCORE_BANDS), "age_from": (F.floor(F.col("Age") / 10) * 10).cast("int")})
+    return segment_rates(customers, SEGMENT_ATTRIBUTES, "Exited", least=least).withColumnsRenamed(
+        {"size": "customers", "hits": "exited", "rate": "churn_rate"})
+
+
 # ------------------------------------------------------------------- model
 
 def churn_features(df: DataFrame) -> DataFrame:
@@ -271,3 +285,23 @@ def churn_rate_by_age_band(spark: SparkSession, source_dir: str, width: int = 10
 CHURN_RATE_BY_AGE_BAND_SQL = """
 SELECT CAST(floor(Age / 10) * 10 AS INTEGER) AS age_from, Geography, count(*) AS n, avg(Exited) AS churn_rate
 FROM bank_customers WHERE Age IS NOT NULL GROUP BY 1, 2"""
+
+
+def _segments_sql() -> str:
+    names = ", ".join(SEGMENT_ATTRIBUTES)
+    sets = ", ".join(f"({', '.join(c)})" for k in range(4) for c in combinations(SEGMENT_ATTRIBUTES, k))
+    cases = " ".join(f"WHEN CreditScore < {edge} THEN '{name}'" for edge, name in zip(SCORE_EDGES, SCORE_BANDS[:-1], strict=True))
+    unset = " + ".join(f"CAST({name} IS NOT NULL AS INTEGER)" for name in SEGMENT_ATTRIBUTES)
+    within = " AND ".join(f"(b.{name} IS NULL OR b.{name} = s.{name})" for name in SEGMENT_ATTRIBUTES)
+    return f"""
+WITH c AS (SELECT * EXCLUDE (Age), CAST(floor(Age / 10) * 10 AS INTEGER) AS age_from,
+                  CASE WHEN CreditScore IS NULL THEN NULL {cases} ELSE '{SCORE_BANDS[-1]}' END AS score_band FROM bank_customers),
+s AS (SELECT {names}, count(*) AS customers, count(*) FILTER (WHERE Exited = 1) AS exited,
+             count(*) FILTER (WHERE Exited = 1) / count(*) AS churn_rate, {unset} AS depth
+      FROM c GROUP BY GROUPING SETS ({sets})
+      HAVING count(*) >= 100 AND bit_count(GROUPING({names})) + {unset} = {len(SEGMENT_ATTRIBUTES)})
+SELECT s.* EXCLUDE (depth), s.churn_rate - (SELECT max(b.churn_rate) FROM s b WHERE b.depth = s.depth - 1 AND {within}) AS gain
+FROM s WHERE depth > 0"""
+
+
+CHURN_RISK_SEGMENTS_SQL = _segments_sql()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import (
     any_present, contains_any, doubled_midpoint, exact_mean_rounded, floor_div, range_midpoint, tab_count)
 from tessera.operators.hierarchy import roll_up
+from tessera.operators.itemsets import frequent_sets
 from tessera.operators.stats import exact_quantiles
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -311,16 +312,20 @@ def vacancy_salary_quantiles_approx(spark: SparkSession, source_dir: str,
 
 # ------------------------------------------------------- skills and areas
 
+def listed_skills() -> Column:
+    """The distinct skills of a vacancy in lower case, without outer spaces and empty parts."""
+    parts = F.transform(F.split("key_skills", "\t"), lambda part: F.trim(F.lower(part)))
+    return F.array_distinct(F.array_remove(parts, ""))
+
+
 def skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listed skill: vacancies that ask for it, their share and the exact median salary offered.
 
     Skills are compared in lower case without outer spaces; a skill repeated in one vacancy counts
     once.  The share is of all vacancies that list any skill.
     """
-    parts = F.transform(F.split("key_skills", "\t"), lambda part: F.trim(F.lower(part)))
-    skills = F.array_distinct(F.array_remove(parts, ""))
     listing = load(spark, source_dir).vacancies.select(
-        skills.alias("skills"), range_midpoint("salary_from", "salary_to").alias("salary")).where(F.size("skills") > 0)
+        listed_skills().alias("skills"), range_midpoint("salary_from", "salary_to").alias("salary")).where(F.size("skills") > 0)
     asked = listing.select(F.explode("skills").alias("skill"), "salary")
     counts = asked.groupBy("skill").agg(F.count(F.lit(1)).alias("vacancies"), F.count("salary").alias("with_salary"))
     medians = exact_quantiles(asked, "salary", [0.5], ["skill"]).select("skill", F.col("value").alias("median_salary"))
@@ -329,6 +334,15 @@ def skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
         "skill", "vacancies", (F.col("vacancies") / total).alias("share"), "with_salary", "median_salary")
 
 
+def skill_combinations(spark: SparkSession, source_dir: str, share: str = "0.003") -> DataFrame:
+    """Skills that vacancies ask for together, and how much more often than by chance.
+
+    Sets of any size that at least 5 vacancies and ``share`` of all vacancies with skills list.
+    """
+    sets = frequent_sets(load(spark, source_dir).vacancies.select(listed_skills().alias("skills")), "skills", share)
+    return sets.select(F.array_join("members", "\t").alias("skills"), "size", F.col("n").alias("vacancies"), "share", "lift")
+
+
 def area_vacancy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vacancies and mean salary of every country, region and town, all areas below included.
 

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.incremental import earliest_per_key, month_of
@@ -39,6 +41,32 @@ def weather_refresh_table(spark: SparkSession, source_dir: str, target: str | No
     return weather.load_weather(spark, weather.load_payloads(spark, source_dir), target, keep="last").select(*DAILY_COLUMNS)
 
 
+def open_dates(days: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Unbroken runs of dates that are missing in ``days`` or lack one of ``measures``: one row per city and run.
+
+    Dates count from a city's first row to the latest date of all cities.  Each complete row ends a
+    run, so a run is what lies between two complete rows; no calendar is built.
+    """
+    complete = reduce(and_, [F.col(name).isNotNull() for name in measures])
+    by_date = Window.partitionBy("city").orderBy("date")
+    last = days.agg(F.max("date")).scalar()
+    blocks = (days.select("city", "date", complete.alias("complete"))
+              .withColumn("block", F.count_if("complete").over(by_date))
+              .groupBy("city", "block").agg(F.min("date").alias("first"), F.bool_or("complete").alias("closed"),
+                                            F.count_if(~F.col("complete")).alias("incomplete")))
+    after = F.lead("first").over(Window.partitionBy("city").orderBy("block"))
+    runs = blocks.select("city", F.date_add("first", F.col("closed").cast("int")).alias("start_date"),
+                         F.coalesce(F.date_sub(after, 1), last).alias("end_date"), "incomplete")
+    length = (F.date_diff("end_date", "start_date") + 1).cast("bigint")
+    return runs.where(F.col("start_date") <= F.col("end_date")).select(
+        "city", "start_date", "end_date", length.alias("days"), (length - F.col("incomplete")).alias("absent"))
+
+
+def weather_backfill_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date ranges per city that the next load should fetch, as the stored table has no complete day there."""
+    return open_dates(stored_days(spark, source_dir).where(F.col("date").isNotNull()), ["avg_temp", "total_precip", "avg_wind"])
+
+
 def _items(rows: DataFrame, panel: str, values: Sequence[str], city: str | None = None, date: str | None = None,
            names: Sequence[str] | None = None) -> DataFrame:
     """One row per value column, as rows of the panel table."""
@@ -120,3 +148,13 @@ WEATHER_DASHBOARD_SQL = "SELECT * FROM (" + "\nUNION ALL ".join([
     _items_sql("summary", weather.WEATHER_SUMMARY_SQL,
                ["avg_temp", "total_precip", "avg_wind", "rainy_share", "avg_comfort", "max_comfort"]),
 ]) + ") t(panel, city, date, item, value)"
+WEATHER_BACKFILL_REQUESTS_SQL = f"""
+WITH w AS ({_DAYS_SQL}),
+wanted AS (SELECT city, CAST(unnest(generate_series(min(date), (SELECT max(date) FROM w), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM w WHERE date IS NOT NULL GROUP BY city),
+missing AS (SELECT d.city, d.date, w.date IS NULL AS absent,
+                   d.date - CAST(row_number() OVER (PARTITION BY d.city ORDER BY d.date) AS INTEGER) AS run
+            FROM wanted d LEFT JOIN w ON w.date = d.date AND w.city IS NOT DISTINCT FROM d.city
+            WHERE w.date IS NULL OR avg_temp IS NULL OR total_precip IS NULL OR avg_wind IS NULL)
+SELECT city, min(date) AS start_date, max(date) AS end_date, count(*) AS days, count(*) FILTER (WHERE absent) AS absent
+FROM missing GROUP BY city, run"""
