@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from math import log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,16 +174,54 @@ def test_every_document_labelled_good_is_trusted(spark):
     assert judged.agg(F.min("log_ratio")).first()[0] > 0  # a word that no trusted text holds is below zero
 
 
-def test_language_model_sums_to_one_and_prefers_known_text(spark):
-    docs = frame(spark, [(1, "a b a b a b"), (2, "a b c"), (3, None), (3, None)])
-    model = language_model.train(docs)
-    tests = frame(spark, [(1, "a b"), (2, "b a"), (3, None)])
-    got = {r.doc_id: r for r in language_model.score(tests, model).collect()}
-    assert got[1].score > got[2].score and got[3].n_tokens == 1
-    assert model.tokens == 13 and model.words == 4
-    first = frame(spark, [(k, t) for k, t in enumerate(["a", "b", "c", "unseen", ""])])
-    ends = {r.doc_id: r.score for r in language_model.score(first, model).collect()}
-    assert all(score < 0 for score in ends.values())
+def plain_chances(texts, model):
+    """Probability of each word after a context, by dictionaries and the definition; the model gives only its discounts."""
+    order = model.order
+    levels = {order: Counter()}
+    for text in texts:
+        row = [""] * (order - 1) + (text or "").split() + [""]
+        levels[order].update(tuple(row[k:k + order]) for k in range(len(row) - order + 1))
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(gram[1:] for gram in levels[k + 1])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level, discounts = levels[len(gram)], [0, *model.discounts[len(gram) - 1]]
+        after = [n for other, n in level.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        freed = sum(discounts[min(n, 3)] for n in after)
+        seen = level[gram]
+        return (max(seen - discounts[min(seen, 3)], 0) + freed * chance(gram[1:])) / sum(after)
+    return chance
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_its_definition(spark, order):
+    draw = random.Random(8)
+    known = [" ".join(draw.choices("abcde", [9, 5, 3, 1, 1], k=draw.randrange(12))) for _ in range(60)] + [None, "a b", "a b"]
+    model = language_model.train(frame(spark, enumerate(known)), order)
+    chance = plain_chances(known, model)
+    for context in ("ab" * order, "ed" * order, "zz" * order):
+        context = tuple(context[:order - 1])
+        assert sum(chance((*context, word)) for word in ["", *"abcde", "z"]) == pytest.approx(1)
+    tests = ["a b a", "e d e d", "A b z z a", "", None, "a " * 500]
+    words = Counter(word for text in known for word in [*(text or "").split(), ""])
+    got = {r.doc_id: r for r in language_model.score(frame(spark, enumerate(tests)), model).collect()}
+    for k, text in enumerate(tests):
+        row = [*(text or "").lower().split(), ""]
+        padded = [""] * (order - 1) + row
+        assert got[k].score == pytest.approx(sum(log10(chance(tuple(padded[j:j + order]))) for j in range(len(row))))
+        assert got[k].base_score == pytest.approx(sum(
+            log10((words[word] + 0.1) / (words.total() + 0.1 * (len(words) + 1))) for word in row))
+        assert (got[k].n_tokens, got[k].n_known) == (len(row), sum(word in words for word in row))
+
+
+def test_language_model_without_rows(spark):
+    model = language_model.train(frame(spark, []))
+    row = language_model.score(frame(spark, [(1, "a b")]), model).first()
+    assert model.tokens == 0 and row.score == 0 and row.n_known == 0
 
 
 def test_classifiers_on_separable_rows(spark):
