@@ -65,14 +65,24 @@ def _hash(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _packed(part: np.ndarray, table: np.ndarray) -> pd.DataFrame:
-    """The columns of ``table`` as one compressed block for each part; equal bytes of all numbers lie together."""
-    order = np.argsort(part, kind="stable")
-    found, starts = np.unique(part[order], return_index=True)
-    press = zstandard.ZstdCompressor(level=1)
-    blocks = [press.compress(np.ascontiguousarray(np.ascontiguousarray(piece).view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)))
-              for piece in np.split(table[:, order], starts[1:], axis=1)]
-    return pd.DataFrame({"part": found.astype(np.int32), "grams": blocks, "often": None})
+def _split(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    """The positions that belong to each part."""
+    order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+    return np.split(order, np.cumsum(np.bincount(part, minlength=parts))[:-1])
+
+
+def _packed(part: np.ndarray, parts: int, table: np.ndarray) -> pd.DataFrame:
+    """The columns of ``table`` as one compressed block for each part.
+
+    Columns are sorted by their first number and equal bytes of all numbers lie together, so the blocks stay small.
+    """
+    press, found, blocks = zstandard.ZstdCompressor(level=1), [], []
+    for k, mine in enumerate(_split(part, parts)):
+        if len(mine):
+            piece = np.ascontiguousarray(table[:, mine[np.argsort(table[0, mine])]])
+            found.append(k)
+            blocks.append(press.compress(np.ascontiguousarray(piece.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1))))
+    return pd.DataFrame({"part": np.array(found, np.int32), "grams": blocks, "often": None})
 
 
 def _unpacked(blocks: pd.Series, height: int) -> np.ndarray:
@@ -113,13 +123,11 @@ class _Table:
             if os.path.exists(f"{folder}/{name}-values-{part}.npy"):
                 self.files[part] = [np.load(f"{folder}/{name}-{kind}-{part}.npy", mmap_mode="r") for kind in ("runs", "keys", "codes", "values")]
 
-    def get(self, part: np.ndarray, hashes: np.ndarray, height: int) -> np.ndarray:
-        """One column of values for each hash, zeros for unknown ones."""
+    def get(self, places: list[np.ndarray], hashes: np.ndarray, height: int) -> np.ndarray:
+        """One column of values for each hash, zeros for unknown ones; ``places`` are the positions of each part."""
         out = np.zeros((height, len(hashes)))
-        order = np.argsort(part, kind="stable")
-        found, starts = np.unique(part[order], return_index=True)
-        for k, mine in zip(found, np.split(order, starts[1:]), strict=True):
-            if k not in self.files:
+        for k, mine in enumerate(places):
+            if k not in self.files or not len(mine):
                 continue
             runs, keys, codes, values = self.files[k]
             bits = np.uint64((len(runs) - 1).bit_length() - 1)
@@ -173,12 +181,21 @@ def _slice(folder: str, name: str, start: int, values: np.ndarray) -> None:
     whole.flush()
 
 
+def _hashed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.lit(0).alias("doc_id"), word_hashes(lower_ascii(F.col("text"))).alias("hashes"))
+
+
 def _number_words(documents: DataFrame, folder: str) -> tuple[int, int]:
     """Store the sorted hashes and the counts of all words and text ends; return how many words and tokens there are."""
     spark = documents.sparkSession
     parts = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tokens = F.concat(word_hashes(lower_ascii(F.col("text"))), F.array(F.lit(int(EDGE))))
-    words = staged(spark, documents.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "words")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, rows in _blocks(batches):
+            word, n = np.unique(np.concatenate([*rows, np.full(len(rows), EDGE)]).astype(np.int64), return_counts=True)
+            yield pd.DataFrame({"word": word, "n": n})
+
+    words = staged(spark, _hashed(documents).mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     words = words.withColumn("part", F.shiftright((F.shiftright("word", 48) + 32768) * parts, 16).cast("int"))
     sizes = {row["part"]: (row["size"], row["n"]) for row in words.groupBy("part").agg(F.count("*").alias("size"), F.sum("n").alias("n")).collect()}
     starts, total = {}, 0
@@ -223,7 +240,7 @@ def train(documents: DataFrame, order: int = 3) -> GramModel:
         for _, rows in _blocks(batches):
             grams = _grams(rows, known, order)
             _, at, n = np.unique(_hash(grams), return_index=True, return_counts=True)
-            yield _packed(_part(grams[:, at], parts), np.vstack([grams[:, at], n.astype(np.uint64)]))
+            yield _packed(_part(grams[:, at], parts), parts, np.vstack([grams[:, at], n.astype(np.uint64)]))
 
     def level(length: int):
         def run(group: pd.DataFrame) -> pd.DataFrame:
@@ -236,12 +253,12 @@ def train(documents: DataFrame, order: int = 3) -> GramModel:
                 _store(folder, f"contexts{length}", part, contexts, _sums(group_of, n, len(contexts)))
                 _, at, before = np.unique(_hash(grams[1:]), return_index=True, return_counts=True)
                 shorter = grams[1:, at]
-                out = _packed(_part(shorter, parts), np.vstack([shorter, before.astype(np.uint64)]))
+                out = _packed(_part(shorter, parts), parts, np.vstack([shorter, before.astype(np.uint64)]))
             else:
                 used, where = np.unique(grams, return_inverse=True)
                 left, right = where.reshape(2, -1)
                 before = np.bincount(right, minlength=len(used)).astype(np.uint64)
-                out = _packed((used // np.uint64(span)).astype(np.int64), np.vstack([used, before, _sums(left, n, len(used))]))
+                out = _packed((used // np.uint64(span)).astype(np.int64), parts, np.vstack([used, before, _sums(left, n, len(used))]))
             out["often"] = [_often(n), *[None] * (len(out) - 1)]
             return out
         return run
@@ -256,7 +273,7 @@ def train(documents: DataFrame, order: int = 3) -> GramModel:
     def total(frame: DataFrame, size: int) -> list[int]:
         return [value or 0 for value in frame.agg(*[F.sum(F.col("often")[k]) for k in range(size)]).first()]
 
-    blocks = documents.select(F.lit(0).alias("doc_id"), word_hashes(lower_ascii(F.col("text"))).alias("hashes")).mapInPandas(count, BLOCKS)
+    blocks = _hashed(documents).mapInPandas(count, BLOCKS)
     discounts = []
     for length in range(order, 1, -1):
         blocks = staged(spark, blocks.groupBy("part").applyInPandas(level(length), BLOCKS), "grams")
@@ -295,9 +312,9 @@ def score(documents: DataFrame, model: GramModel) -> DataFrame:
             chance = _discounted(look_up(figures[0], grams[-1]), model.discounts[0]) / max(model.pairs, 1) + model.spare / (model.words + 1)
             for k in lengths:
                 gram = grams[-k:]
-                part = _part(gram, model.parts)
-                seen = grams_of[k].get(part, _hash(gram), 1)[0]
-                whole, *often = look_up(figures[1:], gram[0]) if k == 2 else contexts_of[k].get(part, _hash(gram[:-1]), 4)
+                places = _split(_part(gram, model.parts), model.parts)
+                seen = grams_of[k].get(places, _hash(gram), 1)[0]
+                whole, *often = look_up(figures[1:], gram[0]) if k == 2 else contexts_of[k].get(places, _hash(gram[:-1]), 4)
                 freed = sum(d * n for d, n in zip(model.discounts[k - 1], often, strict=True))
                 chance = np.where(whole > 0, (_discounted(seen, model.discounts[k - 1]) + freed * chance) / np.maximum(whole, 1), chance)
             base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
