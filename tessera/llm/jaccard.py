@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.text import BASE, lower_ascii, mix, small_batches, stacked, staged, windows, word_hashes
-from tessera.session import shuffles_removed, work_dir
+from tessera.session import scratch_schema, stored_table
 
 BUCKETS = 1 << 20
 
@@ -80,7 +79,22 @@ def _may_link(n: str, p: str, m: str, q: str, percent: int) -> str:
             f"{100 + percent}L * least({n} - {p}, {m} - {q}) >= {percent}L * ({n} + {m})")
 
 
-def _open_sets(documents: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
+def _index(postings: DataFrame, percent: int) -> DataFrame:
+    """The entries of shingles in which sets can link, each with the ``hub`` of its list.
+
+    Rare shingles come first in a set, so the changes of an edited copy push the shingles of
+    its group back.  The entry of lowest position thus belongs to the text nearest to all
+    others, which is the hub.  Entries too far back to link with any place in the list go.
+    """
+    same = Window.partitionBy("h")
+    several = F.min("id").over(same) != F.max("id").over(same)
+    near = postings.withColumns({"several": several, "low": F.min("p").over(same)}).where(
+        f"several AND 100L * (n - p) >= {percent}L * (n + low)").drop("low")
+    return near.withColumns({"several": several, "hub": F.min(F.struct("p", "id", "n")).over(same)}).where(
+        "several").drop("several").distinct()
+
+
+def _open_sets(documents: DataFrame, members: DataFrame, index: DataFrame, schema: str) -> DataFrame:
     """``id``, shingles ``s`` and their ``spread`` for every set in the index, built from one text of each.
 
     ``spread`` counts the shingles in each of 64 equal ranges of the hashes.  Texts cross the
@@ -96,18 +110,12 @@ def _open_sets(documents: DataFrame, members: DataFrame, index: DataFrame) -> Da
     texts = documents.select(F.xxhash64("text").alias("t"), "text").groupBy("t").agg(F.first("text").alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = word_hashes(lower_ascii(F.col("text")))
-    texts = staged(documents.sparkSession, texts.join(chosen, "t").select("id", "text"), "jaccard-texts")
+    texts = stored_table(texts.join(chosen, "t").select("id", "text"), f"{schema}.texts")
     built = F.pandas_udf(run, "s array<long>, spread array<int>")(hashes)
-    return texts.repartition(parts, "id").select("id", built.alias("built")).select("id", "built.*")
-
-
-def _by_id(sets: DataFrame) -> DataFrame:
-    """Store the sets in buckets of their id: joins on the id then move only the other side."""
-    spark, name = sets.sparkSession, f"jaccard_sets_{uuid.uuid4().hex}"
-    with shuffles_removed(spark):
-        sets.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option(
-            "path", work_dir(spark, "jaccard-sets")).saveAsTable(name)
-    return spark.table(name)
+    sets = stored_table(texts.repartition(parts, "id").select("id", built.alias("built")).select("id", "built.*"),
+                        f"{schema}.sets", bucket="id")
+    documents.sparkSession.sql(f"DROP TABLE {schema}.texts")
+    return sets
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,7 +132,7 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Documents link when their shingle sets have a Jaccard similarity of ``percent`` or
     more; a component is named by its smallest doc_id.  Equal sets are joined as one.
-    Each index list has one hub.  Each set is first compared with the hub of most of its
+    Each index list has one hub, its most typical set.  Each set is first compared with the hub of most of its
     lists, which settles groups of near copies with one comparison a set.  Their answers
     then serve for the whole group: only sets whose components still differ are compared.
     Pairs are skipped if their sizes, their positions in the lists, or the numbers of their
@@ -140,30 +148,28 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     counts = np.zeros(BUCKETS, np.int64)
     counts[used["id"].to_numpy()] = used["n"].to_numpy()
 
-    # Most shingles occur in one set only; those entries end here, after one shuffle.
-    same = Window.partitionBy("h")
-    index = _postings(rows, counts, percent).withColumns({
-        "first": F.min(F.struct("id", "n", "p")).over(same), "last": F.max("id").over(same)})
-    index = staged(spark, index.where("first.id != last").drop("last").distinct(), "jaccard-index")
-    sets = _by_id(_open_sets(documents, members, index))
-    near = index.where("id != first.id AND " + _may_link("n", "p", "first.n", "first.p", percent))
-    hubs = near.groupBy("id", F.col("first.id").alias("hub")).count().groupBy(F.col("id").alias("a")).agg(
-        F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    links = staged(spark, _verify(hubs, sets, percent), "jaccard-links")
-    roots = connected_components(spark, links)
-
-    known = index.join(roots, "id", "left").select("h", "id", "n", "p", F.coalesce("root", "id").alias("root"))
-    per_list = known.groupBy("h", "root").count().groupBy("h").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    known = known.join(per_list.select("h", "main"), "h").join(sets.select("id", "spread"), "id")
-    known = staged(spark, known, "jaccard-open")
-    a, b = known.alias("a"), known.where("root != main").alias("b")
-    fits = F.expr("a.h = b.h AND a.root != b.root AND (a.root = a.main OR a.id < b.id) AND "
-                  + _may_link("a.n", "a.p", "b.n", "b.p", percent) + f""" AND {100 + percent}L * aggregate(
-                      zip_with(a.spread, b.spread, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x) >= {percent}L * (a.n + b.n)""")
-    more = a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-    links = links.union(_verify(more, sets, percent))
-    roots = connected_components(spark, links)
+    with scratch_schema(spark, "jaccard") as schema:
+        # Most shingles occur in one set only; those entries end here, after one shuffle.
+        index = stored_table(_index(_postings(rows, counts, percent), percent), f"{schema}.entries")
+        sets = _open_sets(documents, members, index, schema)
+        near = index.where("id != hub.id AND " + _may_link("n", "p", "hub.n", "hub.p", percent))
+        hubs = near.groupBy("id", F.col("hub.id").alias("hub")).count().groupBy(F.col("id").alias("a")).agg(
+            F.max_by("hub", F.struct("count", "hub")).alias("b"))
+        links = stored_table(_verify(hubs, sets, percent), f"{schema}.links")
+        roots = connected_components(spark, links)
+
+        known = index.join(roots, "id", "left").select("h", "id", "n", "p", F.coalesce("root", "id").alias("root"))
+        per_list = known.groupBy("h", "root").count().groupBy("h").agg(
+            F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
+        known = known.join(per_list.select("h", "main"), "h").join(sets.select("id", "spread"), "id")
+        known = stored_table(known, f"{schema}.open")
+        a, b = known.alias("a"), known.where("root != main").alias("b")
+        fits = F.expr("a.h = b.h AND a.root != b.root AND (a.root = a.main OR a.id < b.id) AND "
+                      + _may_link("a.n", "a.p", "b.n", "b.p", percent) + f""" AND {100 + percent}L * aggregate(
+                          zip_with(a.spread, b.spread, (x, y) -> least(x, y)), 0L, (sum, x) -> sum + x) >= {percent}L * (a.n + b.n)""")
+        more = a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        links = links.union(_verify(more, sets, percent))
+        roots = connected_components(spark, links)
 
     keepers = members.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     classes = keepers.join(roots, "id", "left").select("id", "doc_id", F.coalesce("root", "id").alias("root"))

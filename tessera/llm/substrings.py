@@ -21,6 +21,7 @@ from tessera.llm.text import (
     word_hashes,
     words,
 )
+from tessera.session import scratch_schema, stored_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PARTS = 4  # shares of the window hashes that are compared one after the other
@@ -64,10 +65,6 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
                 yield stacked(["h", "_key", "n"], out)
 
     hashes = word_hashes(F.col("text")).alias("hashes")
-    anchors = staged(spark, rows.select("_key", hashes).mapInPandas(
-        first_level, "h long, _key long, n long"), "repeat-anchors")
-    repeated = anchors.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select("h")
-    survivors = anchors.select("h", "_key").join(repeated, "h").groupBy("_key").agg(F.collect_set("h").alias("halves"))
 
     def second_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,15 +78,21 @@ def remove_repeats(documents: DataFrame, size: int = 20) -> DataFrame:
             if out:
                 yield stacked(["h", "_key", "_at", "start"], out)
 
-    # The texts are moved rather than their hashes, which do not compress.
-    found = rows.select("_key", "_at", "text").join(survivors, "_key").select("_key", "_at", hashes, "halves")
-    full = staged(spark, found.mapInPandas(second_level, "h long, _key long, _at long, start int"), "repeats")
     later = None
-    for part in range(PARTS):  # each part's shuffle files are gone before the next one begins
-        some = full.where(F.pmod("h", F.lit(PARTS)) == part)
-        first = some.groupBy("h").agg(F.min(F.struct("_at", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        found = staged(spark, some.join(first, "h").where("struct(_at, start) > first").select("_key", "start"), "repeat-starts")
-        later = found if later is None else later.union(found)
+    with scratch_schema(spark, "repeats") as schema:
+        anchors = stored_table(rows.select("_key", hashes).mapInPandas(
+            first_level, "h long, _key long, n long"), f"{schema}.anchors")
+        repeated = anchors.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select("h")
+        survivors = anchors.select("h", "_key").join(repeated, "h").groupBy("_key").agg(F.collect_set("h").alias("halves"))
+        # The texts are moved rather than their hashes, which do not compress.
+        found = rows.select("_key", "_at", "text").join(survivors, "_key").select("_key", "_at", hashes, "halves")
+        full = stored_table(found.mapInPandas(second_level, "h long, _key long, _at long, start int"), f"{schema}.windows")
+        spark.sql(f"DROP TABLE {schema}.anchors")
+        for part in range(PARTS):  # each part's shuffle files are gone before the next one begins
+            some = full.where(F.pmod("h", F.lit(PARTS)) == part)
+            first = some.groupBy("h").agg(F.min(F.struct("_at", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+            found = staged(spark, some.join(first, "h").where("struct(_at, start) > first").select("_key", "start"), "repeat-starts")
+            later = found if later is None else later.union(found)
     later = later.groupBy("_key").agg(F.collect_set("start").alias("_starts"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

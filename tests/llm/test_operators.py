@@ -9,6 +9,7 @@ import os
 import random
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tessera.llm import (
     substrings,
     toxicity,
 )
+from tessera.session import scratch_schema, stored_table
 
 DOCS = "doc_id long, text string, n long, h long, s string, id long"
 
@@ -279,3 +281,20 @@ def test_chat_windows_keep_the_budget(spark):
         assert all(sum(window) <= 2048 for window in held)
         assert [n for window, w in zip(held, windows, strict=True) for n in window[w.repeated:]] == sizes[conv_id]
         assert conv_id != 2 or all(window[0] == 300 for window in held if sum(window) + 300 <= 2048)
+
+
+def test_hub_of_a_list_is_its_most_typical_set(spark):
+    """Edited copies hold own shingles first; entries too far back to link with any other are dropped."""
+    postings = spark.createDataFrame(
+        [(7, 1, 100, 9), (7, 2, 100, 0), (7, 3, 100, 12), (7, 4, 100, 20), (8, 1, 100, 10), (8, 2, 100, 19), (9, 5, 50, 0)],
+        "h long, id long, n int, p int")
+    found = {(row.h, row.id, row.hub.id) for row in jaccard._index(postings, 80).collect()}
+    assert found == {(7, 1, 2), (7, 2, 2), (7, 3, 2), (7, 4, 2)}
+
+
+def test_scratch_tables_leave_no_files(spark):
+    with scratch_schema(spark, "test") as schema:
+        table = stored_table(spark.range(10), f"{schema}.numbers", bucket="id")
+        folder = Path(table.inputFiles()[0].removeprefix("file:")).parent
+        assert table.count() == 10 and folder.exists()
+    assert not folder.exists() and not folder.parent.exists()
