@@ -121,7 +121,7 @@ def replace_rows(spark: SparkSession, updates: DataFrame, target: str, keys: Seq
         current = spark.read.schema(updates.schema).parquet(target).where(F.col(partition_col).isin(parts))
         merged = current.join(updates.select(*keys), list(keys), "left_anti").select(*updates.columns).unionByName(updates)
     staging = f"{target}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(partition_col).parquet(staging)
+    merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(staging)  # few files a partition
     _note(spark, target, staging, partition_col, False)
     _copy_partitions(spark, staging, target, partition_col)
     _note(spark, target, staging, partition_col, True)
