@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tessera.llm.text import small_batches
 
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def byte_symbols() -> list[str]:
@@ -23,75 +24,51 @@ def byte_symbols() -> list[str]:
     return [chr(byte if byte in plain else next(others)) for byte in range(256)]
 
 
-class BytePairCodec:
-    """Encodes and decodes single texts; keeps up to ``cache`` encoded pieces."""
+class BytePairCodec(dict):
+    """Encodes and decodes single texts; as a dictionary, it keeps the ids of up to ``cache`` pieces."""
 
     def __init__(self, vocabulary: str, cache: int = 200_000):
-        spec = json.loads(vocabulary)
-        ids, symbols = spec["model"]["vocab"], byte_symbols()
-        self.first = [ids[symbol] for symbol in symbols]
-        self.merges = {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges[ids[left], ids[right]] = rank, ids[left + right]
+        super().__init__()
+        spec, symbols = json.loads(vocabulary), byte_symbols()
+        self.model, self.symbols = Tokenizer.from_str(vocabulary).model, dict(enumerate(symbols))
         back = {symbol: byte for byte, symbol in enumerate(symbols)}
-        self.strings = {i: bytes(back[s] for s in token) for token, i in ids.items()}
+        self.strings = {i: bytes(map(back.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.strings |= {i: content.encode() for content, i in self.special.items()}
         longest = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest)) + ")") if longest else None
-        self.pieces, self.cached, self.cache = regex.compile(PIECES), {}, cache
-
-    def merge(self, piece: str) -> list[int]:
-        """Ids of one piece: always the pair of lowest rank first, the leftmost on ties.
-
-        Symbols form a doubly linked list.  The queue may hold pairs whose symbols have
-        changed since; those are skipped when they come up.
-        """
-        ids = [self.first[byte] for byte in piece.encode()]
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        queue = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] >= 0 and (found := self.merges.get((ids[left], ids[after[left]]))):
-                heapq.heappush(queue, (found[0], left, ids[left], ids[after[left]], found[1]))
-
-        for at in range(len(ids) - 1):
-            offer(at)
-        while queue:
-            _, left, a, b, merged = heapq.heappop(queue)
-            right = after[left]
-            if ids[left] != a or right < 0 or ids[right] != b:
-                continue
-            ids[left], ids[right], after[left] = merged, -1, after[right]
-            if after[right] >= 0:
-                before[after[right]] = left
-            offer(before[left])
-            offer(left)
-        return [i for i in ids if i >= 0]
+        self.pieces, self.cache = regex.compile(PIECES), cache
+
+    def __missing__(self, piece: str) -> bytes:
+        """Ids of a piece that is not kept yet, merged by the library: many words of a corpus occur only once."""
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+        ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        if len(piece) <= 64:
+            if len(self) >= self.cache:
+                self.clear()
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; special tokens count as such."""
-        out, cached = [], self.cached
+        out = []
         for part in self.split.split(text) if self.split else [text]:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
-                continue
-            for piece in self.pieces.findall(part):
-                ids = cached.get(piece)
-                if ids is None:
-                    ids = b"".join(i.to_bytes(4, "little") for i in self.merge(piece))
-                    if len(piece) <= 64:
-                        if len(cached) >= self.cache:
-                            cached.clear()
-                        cached[piece] = ids
-                out.append(ids)
+            else:
+                out.extend(map(self.__getitem__, self.pieces.findall(part)))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.strings.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def codec(vocabulary: str) -> BytePairCodec:
+    """One codec for all tasks of a worker process."""
+    return BytePairCodec(vocabulary)
+
+
 def _vocabulary(documents: DataFrame, path: str):
     with open(path, encoding="utf-8") as file:
         return documents.sparkSession.sparkContext.broadcast(file.read())
@@ -108,9 +85,8 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     shared, rows = _vocabulary(documents, vocabulary), documents.drop("ids")
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = BytePairCodec(shared.value)
         for texts in batches:
-            yield texts.map(codec.encode)
+            yield texts.map(codec(shared.value).encode)
 
     return rows.withColumn("ids", F.pandas_udf(run, "binary")(F.coalesce("text", F.lit(""))))
 
@@ -121,8 +97,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     shared, rows = _vocabulary(encoded, vocabulary), encoded.drop("decoded")
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = BytePairCodec(shared.value)
         for ids in batches:
-            yield ids.map(codec.decode)
+            yield ids.map(codec(shared.value).decode)
 
     return rows.withColumn("decoded", F.pandas_udf(run, "string")(F.coalesce("ids", F.lit(b""))))

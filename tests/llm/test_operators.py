@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -138,6 +139,23 @@ def test_token_ids_equal_the_tokenizers_library(spark, texts):
         assert row.decoded == (row.text or "")
 
 
+def test_codec_follows_the_merge_list_and_is_shared():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    codec, model = bpe.codec(vocabulary), json.loads(vocabulary)["model"]
+    assert bpe.codec("".join([vocabulary[:9], vocabulary[9:]])) is codec  # tasks of one process read the tables once
+    ranks = {tuple(merge.split(" ") if isinstance(merge, str) else merge): rank for rank, merge in enumerate(model["merges"])}
+    draw, symbols = random.Random(5), bpe.byte_symbols()
+    for _ in range(3000):
+        word = "".join(draw.choices("aeinorstéß漢", k=draw.randint(1, 80)))
+        tokens = [symbols[byte] for byte in word.encode()]
+        while (pairs := [(ranks[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:], strict=False)) if pair in ranks]):
+            at = min(pairs)[1]
+            tokens[at:at + 2] = ["".join(tokens[at:at + 2])]
+        assert list(memoryview(codec.encode(word)).cast("I")) == [model["vocab"][token] for token in tokens]
+        assert codec.decode(codec.encode(word)) == word
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "then Peter carried 12 kg of apples to the old market near the river before noon"
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
