@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import lower_ascii, mix, small_batches, staged, word_hashes
+from tessera.llm.text import lower_word_hashes, mix, small_batches, staged
 from tessera.session import work_dir
 
 EDGE = np.int64(-7046029254386353131)  # the end of a text, and what stands before its first word
@@ -65,6 +65,19 @@ def _hash(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def _distinct(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, a position of each, and how often it occurs or the sum of its ``counts``.
+
+    Equal hashes stand for equal grams, so any of their positions will do and the sort need not be stable.
+    """
+    order = np.argsort(hashes)
+    ordered, first = hashes[order], np.ones(len(hashes), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(first)
+    sizes = np.diff(starts, append=len(hashes)) if counts is None else np.add.reduceat(counts[order], starts)
+    return ordered[starts], order[starts], sizes
+
+
 def _split(part: np.ndarray, parts: int) -> list[np.ndarray]:
     """The positions that belong to each part."""
     order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
@@ -121,7 +134,8 @@ class _Table:
         self.files = {}
         for part in range(parts):
             if os.path.exists(f"{folder}/{name}-values-{part}.npy"):
-                self.files[part] = [np.load(f"{folder}/{name}-{kind}-{part}.npy", mmap_mode="r") for kind in ("runs", "keys", "codes", "values")]
+                self.files[part] = [np.load(f"{folder}/{name}-{kind}-{part}.npy", mmap_mode="r").view(np.ndarray)
+                                    for kind in ("runs", "keys", "codes", "values")]
 
     def get(self, places: list[np.ndarray], hashes: np.ndarray, height: int) -> np.ndarray:
         """One column of values for each hash, zeros for unknown ones; ``places`` are the positions of each part."""
@@ -130,17 +144,15 @@ class _Table:
             if k not in self.files or not len(mine):
                 continue
             runs, keys, codes, values = self.files[k]
-            bits = np.uint64((len(runs) - 1).bit_length() - 1)
-            run, wanted = (hashes[mine] >> (np.uint64(64) - bits)).astype(np.int64), ((hashes[mine] << bits) >> np.uint64(32)).astype(np.uint32)
-            low, high = runs[run].astype(np.int64), runs[run + 1].astype(np.int64)
-            end = high
-            for _ in range(int((high - low).max()).bit_length()):
-                middle = (low + high) >> 1
-                right = (low < high) & (keys[np.minimum(middle, len(keys) - 1)] < wanted)
-                low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
-            at = np.minimum(low, len(keys) - 1)
-            hit = (low < end) & (keys[at] == wanted)
-            out[:, mine[hit]] = values[:, codes[at[hit]]]
+            bits, sought = np.uint64((len(runs) - 1).bit_length() - 1), hashes[mine]
+            run, wanted = (sought >> (np.uint64(64) - bits)).astype(np.int64), ((sought << bits) >> np.uint64(32)).astype(np.uint32)
+            at, end = runs.take(run).astype(np.int64), runs.take(run + 1).astype(np.int64)
+            for power in reversed(range(int((end - at).max()).bit_length())):  # pass smaller keys in ever shorter steps
+                last = at + ((1 << power) - 1)
+                smaller = (keys.take(last, mode="clip") < wanted) & (last < end)
+                at += smaller.astype(np.int64) << power
+            hit = np.flatnonzero((keys.take(at, mode="clip") == wanted) & (at < end))
+            out[:, mine[hit]] = values.take(codes.take(at[hit]), axis=1)
         return out
 
 
@@ -182,7 +194,7 @@ def _slice(folder: str, name: str, start: int, values: np.ndarray) -> None:
 
 
 def _hashed(documents: DataFrame) -> DataFrame:
-    return documents.select(F.lit(0).alias("doc_id"), word_hashes(lower_ascii(F.col("text"))).alias("hashes"))
+    return documents.select(F.lit(0).alias("doc_id"), lower_word_hashes(F.col("text")).alias("hashes"))
 
 
 def _number_words(documents: DataFrame, folder: str) -> tuple[int, int]:
@@ -239,19 +251,19 @@ def train(documents: DataFrame, order: int = 3) -> GramModel:
         known = np.load(f"{folder}/words.npy", mmap_mode="r")
         for _, rows in _blocks(batches):
             grams = _grams(rows, known, order)
-            _, at, n = np.unique(_hash(grams), return_index=True, return_counts=True)
+            _, at, n = _distinct(_hash(grams))
             yield _packed(_part(grams[:, at], parts), parts, np.vstack([grams[:, at], n.astype(np.uint64)]))
 
     def level(length: int):
         def run(group: pd.DataFrame) -> pd.DataFrame:
             part, table = int(group["part"].iloc[0]), _unpacked(group["grams"], length + 1)
-            hashes, at, back = np.unique(_hash(table[:-1]), return_index=True, return_inverse=True)
-            n, grams = np.bincount(back, table[-1]), table[:-1, at]
-            _store(folder, f"grams{length}", part, hashes, n[None].astype(np.uint64))
+            hashes, at, n = _distinct(_hash(table[:-1]), table[-1])
+            grams = table[:-1, at]
+            _store(folder, f"grams{length}", part, hashes, n[None])
             if length > 2:
                 contexts, group_of = np.unique(_hash(grams[:-1]), return_inverse=True)
                 _store(folder, f"contexts{length}", part, contexts, _sums(group_of, n, len(contexts)))
-                _, at, before = np.unique(_hash(grams[1:]), return_index=True, return_counts=True)
+                _, at, before = _distinct(_hash(grams[1:]))
                 shorter = grams[1:, at]
                 out = _packed(_part(shorter, parts), parts, np.vstack([shorter, before.astype(np.uint64)]))
             else:
@@ -323,5 +335,5 @@ def score(documents: DataFrame, model: GramModel) -> DataFrame:
                 "n_known": np.add.reduceat((count > 0).astype(np.int64), ends),
                 "base_score": np.add.reduceat(base, ends), "score": np.add.reduceat(np.log10(chance), ends)})
 
-    return documents.select("doc_id", word_hashes(lower_ascii(F.col("text"))).alias("hashes")).mapInPandas(
+    return documents.select("doc_id", lower_word_hashes(F.col("text")).alias("hashes")).mapInPandas(
         run, "doc_id long, n_tokens long, n_known long, base_score double, score double")

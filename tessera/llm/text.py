@@ -29,6 +29,15 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
+def lower_word_hashes(text: Column) -> Column:
+    """``word_hashes`` of the text with A-Z in lower case.
+
+    One pass changes the letters and turns all white space into spaces, which are quicker to split at than a pattern.
+    """
+    plain = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5)
+    return F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.xxhash64(word))
+
+
 def fold(key: Column, folds: int) -> Column:
     """Stable fold of a row: crc32 of the key as text, modulo ``folds`` (NULL keys: fold 1)."""
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(1))

@@ -12,6 +12,7 @@ from collections import Counter
 from math import log10
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tessera.llm import (
     queries,
     sharding,
     substrings,
+    text,
     toxicity,
 )
 from tessera.session import scratch_schema, stored_table
@@ -139,6 +141,28 @@ def test_token_ids_equal_the_tokenizers_library(spark, texts):
         assert row.decoded == (row.text or "")
 
 
+def test_lower_word_hashes_equal_those_of_lowered_words(spark):
+    odd = [None, "", " \t\n\v\f\r ", "One\tTWO\n\nthree\v\fÉTÉ\r\nİ  ", "\x1cA\x85B\u3000C\x00D", " z", "Z"]
+    rows = spark.createDataFrame([(text,) for text in odd], "text string")
+    for row in rows.select(text.lower_word_hashes(F.col("text")).alias("got"),
+                           text.word_hashes(text.lower_ascii(F.col("text"))).alias("expected")).collect():
+        assert row.got == row.expected
+
+
+def test_stored_grams_are_found_and_others_are_not(tmp_path):
+    draw = np.random.default_rng(4)
+    for size in (1, 2, 40, 5000):
+        drawn = draw.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+        hashes, at, often = language_model._distinct(np.repeat(drawn, 3))
+        assert (hashes == np.unique(drawn)).all() and (np.repeat(drawn, 3)[at] == hashes).all() and often.sum() == 3 * size
+        values = draw.integers(1, 9, (2, len(hashes))).astype(np.uint64)
+        language_model._store(str(tmp_path), f"n{size}", 0, hashes, values)
+        asked = np.concatenate([hashes[::-1], draw.integers(0, 1 << 63, 5000, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)])
+        known = dict(zip(hashes.tolist(), values.T.tolist(), strict=True))
+        got = language_model._Table(str(tmp_path), f"n{size}", 1).get([np.arange(len(asked))], asked, 2)
+        assert got.T.tolist() == [known.get(one, [0, 0]) for one in asked.tolist()]
+
+
 def test_codec_follows_the_merge_list_and_is_shared():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
